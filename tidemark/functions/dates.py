@@ -51,7 +51,7 @@ def iso_date(c) -> Column:
 
 def try_iso_date(c) -> Column:
     """Lenient ``yyyy-MM-dd`` parse: NULL when the text is not a real calendar date."""
-    return F.try_to_date(F.trim(col_(c)), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.trim(col_(c)), "yyyy-MM-dd")
 
 
 def is_quiet_month(week_start, months=(6, 7, 8, 9)) -> Column:

@@ -30,14 +30,9 @@ def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
-def band(value, edges: Sequence, labels: Sequence[str], null_label: str | None = None,
-         inclusive_lower: bool = True) -> Column:
-    """Ordered bands: ``labels[i]`` for values below ``edges[i]``, the last label above all edges.
-
-    With ``inclusive_lower`` false the test is ``value < edge``; bands are then ``[edge_i-1, edge_i)``.
-    A NULL value gets ``null_label`` (the last label when it is None and ``null_last`` semantics are wanted
-    pass it explicitly).
-    """
+def band(value, edges: Sequence, labels: Sequence[str], null_label: str | None = None) -> Column:
+    """Ordered bands: ``labels[i]`` for values below ``edges[i]``, the last label for values above every
+    edge, and ``null_label`` for a NULL value."""
     v = col_(value)
     expr = F.when(v.isNull(), F.lit(null_label))
     for edge, label in zip(edges, labels):
@@ -60,8 +55,8 @@ def infer_year(mmdd, anchor) -> Column:
     else in the year before; NULL when neither is a real date."""
     m = col_(mmdd)
     a = col_(anchor)
-    this_year = F.try_to_date(F.concat(F.year(a).cast("string"), m), F.lit("yyyyMMdd"))
-    last_year = F.try_to_date(F.concat((F.year(a) - 1).cast("string"), m), F.lit("yyyyMMdd"))
+    this_year = F.try_to_date(F.concat(F.year(a).cast("string"), m), "yyyyMMdd")
+    last_year = F.try_to_date(F.concat((F.year(a) - 1).cast("string"), m), "yyyyMMdd")
     return F.when(this_year.isNotNull() & (this_year <= a), this_year).otherwise(last_year)
 
 
