@@ -465,3 +465,16 @@ def diagnosis_build(spark: SparkSession, tables_dir: str, root: str | None = Non
                                                     max_reject_pct))
     warehouse.audit_and_publish(spark, "diagnoses", run, results, root)
     return week_flu
+
+
+def diagnosis_explorer_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the index-encoded explorer bundle (dictionaries, counts, flu series, surveillance weeks,
+    quality summary) as JSON datasets and return its encoded count section."""
+    from tidemark.session import work_dir
+    from tidemark.sources.exports import explorer_bundle, write_bundle
+
+    m = DiagnosisModels(spark, tables_dir)
+    dictionaries = warehouse.materialize(build_dictionaries(m.facilities, m.codes, m.fct))
+    bundle = explorer_bundle(dictionaries, m.month_dx, m.week_flu, m.ili_series, m.data_quality)
+    write_bundle(bundle, out_dir or f"{work_dir(spark)}/exports/diagnosis_explorer")
+    return bundle["counts"]

@@ -23,6 +23,7 @@ from tidemark.operators.match import bounded_broadcast, count_nearby, offset_can
 from tidemark.operators.metrics import exact_ratio, stack_sources
 from tidemark.sources import warehouse
 from tidemark.sources.tables import read_table
+from tidemark.sources.warehouse import materialize
 
 TOLERANCE = 1
 
@@ -109,16 +110,15 @@ def stage_gl_journal(raw: DataFrame, stores: DataFrame, accounts: DataFrame) ->
                     (F.col("credit") - F.col("debit")).cast("decimal(13,2)").alias("net_credit"), "source")
 
 
-def stage_bank_transactions(raw: DataFrame, stores: DataFrame) -> DataFrame:
-    """Bank credits parsed into processor, store and batch date, numbered gap-free in raw text order."""
-    raw_text = raw.select(
-        F.col("post_date").cast("string").alias("_raw_post"), F.col("description").cast("string").alias("_raw_desc"),
-        F.col("amount").cast("string").alias("_raw_amount"), F.col("type").cast("string").alias("_raw_type"))
-    numbered = sequence_rows(raw_text, ["_raw_post", "_raw_desc", "_raw_amount", "_raw_type"], "bank_line_id")
+def parse_bank_lines(raw_text: DataFrame, stores: DataFrame) -> DataFrame:
+    """Parse raw bank text (``_raw_post``, ``_raw_desc``, ``_raw_amount``) into post date, trimmed
+    description, amount, processor (by prefix), batch date and store. Row-local, so it also runs on a
+    stream. Identifiers are found anywhere in the text; the store is the first hit of card merchant id,
+    café merchant id, then armored-car location."""
     desc = F.trim("_raw_desc")
     post = F.to_date(F.trim("_raw_post"), "yyyy-MM-dd")
-    parsed = numbered.select(
-        "bank_line_id", post.alias("post_date"), desc.alias("description"),
+    parsed = raw_text.select(
+        "*", post.alias("post_date"), desc.alias("description"),
         money("_raw_amount").alias("amount"),
         F.when(desc.startswith("PEACHPAY"), "PEACHPAY").when(desc.startswith("TABLESIDE"), "TABLESIDE")
         .when(desc.startswith("ARMORED"), "ARMORED").otherwise("OTHER").alias("processor"),
@@ -136,8 +136,18 @@ def stage_bank_transactions(raw: DataFrame, stores: DataFrame) -> DataFrame:
                                            F.col("store_id").alias("_s2")))
     loc = bounded_broadcast(stores.select(F.col("retail_store_no").alias("_loc"), F.col("store_id").alias("_s3")))
     j = parsed.join(card, "_card_id", "left").join(cafe, "_cafe_id", "left").join(loc, "_loc", "left")
-    return j.select("bank_line_id", "post_date", "description", "amount", "processor", "batch_date",
-                    F.coalesce("_s1", "_s2", "_s3").alias("store_id"))
+    return j.withColumn("store_id", F.coalesce("_s1", "_s2", "_s3"))
+
+
+def stage_bank_transactions(raw: DataFrame, stores: DataFrame) -> DataFrame:
+    """Bank credits parsed into processor, store and batch date, numbered gap-free in raw text order
+    (post date, description, amount text; binary order)."""
+    raw_text = raw.select(
+        F.col("post_date").cast("string").alias("_raw_post"), F.col("description").cast("string").alias("_raw_desc"),
+        F.col("amount").cast("string").alias("_raw_amount"), F.col("type").cast("string").alias("_raw_type"))
+    numbered = sequence_rows(raw_text, ["_raw_post", "_raw_desc", "_raw_amount", "_raw_type"], "bank_line_id")
+    return parse_bank_lines(numbered, stores).select(
+        "bank_line_id", "post_date", "description", "amount", "processor", "batch_date", "store_id")
 
 
 # --- marts ---------------------------------------------------------------------------------------------
@@ -147,8 +157,10 @@ def build_dim_store(stores: DataFrame) -> DataFrame:
                          "gl_entity")
 
 
-def build_daily_sales(pos: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Register sales, cost and volume per store, business day and department ('Retail').
+def build_pos_daily(pos: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """One pass over the register lines: per store and business day, sales, cost, distinct transactions and
+    the card and cash takings. The daily sales mart and both deposit checks start from this small table,
+    so the largest fact is scanned once.
 
     Cost uses the product master's unit cost x quantity when given, else a fixed share of the line amount.
     Aggregates are partial per task before the shuffle, so a hot store or day costs one row per task."""
@@ -162,14 +174,21 @@ def build_daily_sales(pos: DataFrame, products: DataFrame | None = None) -> Data
     else:
         cost = F.col("line_amount") * ratio
         estimated = F.lit(True)
-    g = pos.groupBy("store_id", "business_date").agg(
-        F.sum("line_amount").alias("_sales"), F.sum(cost).alias("_cost"),
-        F.count_distinct("txn_id").alias("transactions"), F.bool_or(estimated).alias("cost_estimated"))
-    return g.select("store_id", "business_date", monday_week("business_date").alias("week_start"),
-                    F.lit("Retail").alias("department"),
-                    F.round("_sales", 2).cast("decimal(22,2)").alias("net_sales"),
-                    F.round("_cost", 2).cast("decimal(22,2)").alias("cost"),
-                    F.col("transactions").cast("bigint"), "cost_estimated")
+    amount = F.col("line_amount")
+    return pos.groupBy("store_id", "business_date").agg(
+        F.sum(amount).alias("sales"), F.sum(cost).alias("cost"),
+        F.count_distinct("txn_id").alias("transactions"), F.bool_or(estimated).alias("cost_estimated"),
+        F.sum(F.when(F.col("tender_type") == "CARD", amount)).alias("card_net"),
+        F.sum(F.when(F.col("tender_type") == "CASH", amount)).alias("cash_net"))
+
+
+def build_daily_sales(pos_daily: DataFrame) -> DataFrame:
+    """Register sales, cost and volume per store, business day and department ('Retail')."""
+    return pos_daily.select("store_id", "business_date", monday_week("business_date").alias("week_start"),
+                            F.lit("Retail").alias("department"),
+                            F.round("sales", 2).cast("decimal(22,2)").alias("net_sales"),
+                            F.round("cost", 2).cast("decimal(22,2)").alias("cost"),
+                            F.col("transactions").cast("bigint"), "cost_estimated")
 
 
 def build_sales_vs_ledger(daily: DataFrame, journal: DataFrame, tol=TOLERANCE) -> DataFrame:
@@ -208,22 +227,22 @@ def build_sales_vs_ledger(daily: DataFrame, journal: DataFrame, tol=TOLERANCE) -
         "counterpart_date", "counterpart_store", "counterpart_department")
 
 
-def _taxed_daily(pos: DataFrame, stores: DataFrame, tender: str) -> DataFrame:
-    """Per store and day: the day's tender total grossed up by the store's tax rate, rounded once."""
+def _taxed_daily(pos_daily: DataFrame, stores: DataFrame, tender_col: str) -> DataFrame:
+    """Per store and day: the day's tender total grossed up by the store's tax rate (rounded later, once).
+    Lines of unknown stores have no rate and are left out."""
     tax = bounded_broadcast(stores.select("store_id", "sales_tax_rate"))
-    g = (pos.filter(F.col("tender_type") == tender).join(tax, "store_id", "inner")
-         .groupBy("store_id", "business_date", "sales_tax_rate").agg(F.sum("line_amount").alias("_net")))
-    return g.select("store_id", "business_date",
-                    (F.col("_net") * (F.lit(1) + F.col("sales_tax_rate"))).alias("_gross"))
+    return (pos_daily.filter(F.col(tender_col).isNotNull()).join(tax, "store_id", "inner")
+            .select("store_id", "business_date",
+                    (F.col(tender_col) * (F.lit(1) + F.col("sales_tax_rate"))).alias("_gross")))
 
 
-def build_card_vs_bank(pos: DataFrame, bank: DataFrame, stores: DataFrame, processors: DataFrame,
+def build_card_vs_bank(pos_daily: DataFrame, bank: DataFrame, stores: DataFrame, processors: DataFrame,
                        extra_gross: DataFrame | None = None, tol=TOLERANCE) -> DataFrame:
     """Expected card settlements per processor, store and batch date against bank deposits.
 
     ``extra_gross`` adds further (processor, store_id, batch_date, gross) rows, such as auto-center work
     orders or café batches, when those systems are present."""
-    retail = _taxed_daily(pos, stores, "CARD").select(
+    retail = _taxed_daily(pos_daily, stores, "card_net").select(
         F.lit("PEACHPAY").alias("processor"), "store_id", F.col("business_date").alias("batch_date"), "_gross")
     parts = [retail]
     if extra_gross is not None:
@@ -267,12 +286,12 @@ def build_card_vs_bank(pos: DataFrame, bank: DataFrame, stores: DataFrame, proce
                     status.alias("match_status"))
 
 
-def build_cash_vs_bank(pos: DataFrame, bank: DataFrame, stores: DataFrame,
+def build_cash_vs_bank(pos_daily: DataFrame, bank: DataFrame, stores: DataFrame,
                        extra_cash: DataFrame | None = None, tol=TOLERANCE) -> DataFrame:
     """Each store's daily cash, tax included, against the armored-car deposit for that day.
 
     ``extra_cash`` adds (store_id, business_date, gross) rows from other tills when present."""
-    parts = [_taxed_daily(pos, stores, "CASH")]
+    parts = [_taxed_daily(pos_daily, stores, "cash_net")]
     if extra_cash is not None:
         parts.append(extra_cash.select("store_id", "business_date", F.col("gross").alias("_gross")))
     expected = (stack_sources(parts).groupBy("store_id", "business_date")
@@ -460,9 +479,20 @@ class ReconciliationModels:
     def bank(self) -> DataFrame:
         return stage_bank_transactions(self.raw("bank_transactions"), self.stores)
 
+    def reports_base(self) -> "ReconciliationModels":
+        """Checkpoint the shared staged inputs (daily register totals, bank lines) before building several
+        marts from them in one plan."""
+        self.__dict__["pos_daily"] = materialize(self.pos_daily)
+        self.__dict__["bank"] = materialize(self.bank)
+        return self
+
+    @cached_property
+    def pos_daily(self) -> DataFrame:
+        return build_pos_daily(self.pos)
+
     @cached_property
     def daily(self) -> DataFrame:
-        return build_daily_sales(self.pos)
+        return build_daily_sales(self.pos_daily)
 
     @cached_property
     def sales_vs_ledger(self) -> DataFrame:
@@ -470,16 +500,24 @@ class ReconciliationModels:
 
     @cached_property
     def card_vs_bank(self) -> DataFrame:
-        return build_card_vs_bank(self.pos, self.bank, self.stores, processors_table(self.spark))
+        return build_card_vs_bank(self.pos_daily, self.bank, self.stores, processors_table(self.spark))
 
     @cached_property
     def cash_vs_bank(self) -> DataFrame:
-        return build_cash_vs_bank(self.pos, self.bank, self.stores)
+        return build_cash_vs_bank(self.pos_daily, self.bank, self.stores)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return build_exception_ledger([sales_exceptions(self.sales_vs_ledger), card_exceptions(self.card_vs_bank),
-                                       cash_exceptions(self.cash_vs_bank)], self.stores)
+        """The exception ledger. Its inputs (the three reconciliations over the daily register totals and
+        the numbered bank lines) are checkpointed once, since the summaries and reports read them
+        several times over."""
+        self.reports_base()
+        sales = materialize(self.sales_vs_ledger)
+        card = materialize(self.card_vs_bank)
+        cash = materialize(self.cash_vs_bank)
+        self.__dict__.update(sales_vs_ledger=sales, card_vs_bank=card, cash_vs_bank=cash)
+        return materialize(build_exception_ledger([sales_exceptions(sales), card_exceptions(card),
+                                                   cash_exceptions(cash)], self.stores))
 
     @cached_property
     def check_summary(self) -> DataFrame:
@@ -642,11 +680,12 @@ def reconciliation_build(spark: SparkSession, tables_dir: str, root: str | None
     journal = warehouse.save_table(m.journal, run, "stg_gl_journal")
     bank = warehouse.save_table(m.bank, run, "stg_bank_transactions")
     warehouse.save_table(build_dim_store(stores), run, "dim_store")
-    daily = warehouse.save_table(build_daily_sales(pos), run, "daily_department_sales")
+    pos_daily = warehouse.save_table(build_pos_daily(pos), run, "pos_daily_totals")
+    daily = warehouse.save_table(build_daily_sales(pos_daily), run, "daily_department_sales")
     sales = warehouse.save_table(build_sales_vs_ledger(daily, journal), run, "recon_sales_vs_ledger")
-    card = warehouse.save_table(build_card_vs_bank(pos, bank, stores, processors_table(spark)), run,
+    card = warehouse.save_table(build_card_vs_bank(pos_daily, bank, stores, processors_table(spark)), run,
                                 "recon_card_vs_bank")
-    cash = warehouse.save_table(build_cash_vs_bank(pos, bank, stores), run, "recon_cash_vs_bank")
+    cash = warehouse.save_table(build_cash_vs_bank(pos_daily, bank, stores), run, "recon_cash_vs_bank")
     ledger = warehouse.save_table(build_exception_ledger(
         [sales_exceptions(sales), card_exceptions(card), cash_exceptions(cash)], stores), run, "exception_ledger")
     summary = warehouse.save_table(build_check_summary([(CHECK_SALES, sales), (CHECK_CARD, card),

@@ -36,6 +36,13 @@ def save_table(df: DataFrame, run_dir: str, name: str, partition_by: list[str] |
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table into the shared checkpoint folder, so plans that read it several
+    times compute it once and a lost executor does not replay its lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def read_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/{name}")
 
