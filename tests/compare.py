@@ -1,0 +1,56 @@
+"""Order-insensitive comparison of a Spark result with a DuckDB statement over the same extracts."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import os
+from collections import Counter
+
+import duckdb
+
+EXTRACT_TABLES = ("schools", "students", "school_calendar", "attendance_daily", "facilities", "dx_codes",
+                  "encounters", "ili_weekly", "store_xref", "pos_lines", "gl_journal", "bank_transactions")
+
+
+def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in EXTRACT_TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v == v else v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def multiset(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same(spark_df, sql: str, tables_dir: str, columns: list[str] | None = None) -> int:
+    cols, expected = duck_rows(sql, tables_dir)
+    if columns is None:
+        columns = cols
+    got = spark_df.select(*columns).collect()
+    idx = [cols.index(c) for c in columns]
+    exp = multiset([tuple(r[i] for i in idx) for r in expected])
+    act = multiset([tuple(r) for r in got])
+    missing = exp - act
+    extra = act - exp
+    assert not missing and not extra, (
+        f"{len(missing)} expected rows missing, {len(extra)} unexpected; e.g. missing "
+        f"{list(missing)[:3]} extra {list(extra)[:3]}")
+    return len(got)

@@ -1,0 +1,27 @@
+"""Every query with reference SQL returns exactly the rows of that SQL, on the small tables and on the
+tables with nulls, repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from tidemark.plans import attendance, diagnoses, reconciliation
+from tidemark.plans.reference_sql import all_sql
+from tests.compare import assert_same
+
+MODULES = (attendance, diagnoses, reconciliation)
+
+
+def query_function(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", sorted(all_sql()))
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_matches_reference_sql(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    df = query_function(name)(spark, tables_dir)
+    assert_same(df, all_sql()[name], tables_dir, columns=df.columns)

@@ -1,0 +1,12 @@
+"""All reference SQL statements by query name (DuckDB dialect, over the raw extracts as views)."""
+
+from __future__ import annotations
+
+from tidemark.plans import attendance_sql, diagnoses_sql, reconciliation_sql
+
+
+def all_sql() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for module in (attendance_sql, diagnoses_sql, reconciliation_sql):
+        out.update(module.QUERIES)
+    return out
