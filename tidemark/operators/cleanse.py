@@ -80,3 +80,52 @@ def sequence_rows(df: DataFrame, order: Sequence, id_col: str) -> DataFrame:
     return (ranked.join(F.broadcast(offsets), "_pid")
             .withColumn(id_col, F.coalesce(F.col("_base"), F.lit(0)) + F.col("_local") + 1)
             .drop("_pid", "_local", "_base"))
+
+
+def parse_dates(c, formats: Sequence[str], lenient: bool = True) -> Column:
+    """Parse text with the first matching pattern (for example ``yyyy-MM-dd``, ``M/d/yyyy``, ``yyyyMMdd``).
+    Lenient parsing gives NULL for unreadable text; strict parsing fails the job on non-blank text that no
+    pattern reads."""
+    t = F.trim(col_(c))
+    parsed = F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    if lenient:
+        return parsed
+    bad = parsed.isNull() & t.isNotNull() & (t != "")
+    return F.when(bad, F.raise_error(F.concat(F.lit("unreadable date: "), t)).cast("date")).otherwise(parsed)
+
+
+def parse_timestamps(c, formats: Sequence[str]) -> Column:
+    """Timestamps without zone from the first matching pattern, e.g. ``yyyy-MM-dd HH:mm:ss`` or the
+    unpadded 12-hour ``M/d/yyyy h:mm a``; NULL when none reads the text."""
+    t = F.trim(col_(c))
+    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)).cast("timestamp_ntz") for f in formats])
+
+
+# Column kinds understood by conform_columns.
+CONFORM_KINDS = ("code", "text", "blank_null", "flag", "money", "int", "bigint", "date", "lower")
+
+
+def conform_columns(df: DataFrame, spec: dict[str, tuple[str, str]]) -> DataFrame:
+    """One ``select`` that types and standardises an extract: ``spec`` maps each output column to
+    ``(kind, source column)``. Codes are trimmed and upper-cased, texts trimmed, blanks turned into NULL,
+    flags read from true/t/1 in any case, money stripped of ``$`` and ``,``; casts are strict. Columns
+    not in ``spec`` (names, free text) are dropped."""
+    from tidemark.functions.dates import iso_date
+    from tidemark.functions.text import blank_to_null, money, truthy, upper_trim
+
+    cols = []
+    for out, (kind, src) in spec.items():
+        s = F.col(src).cast("string")
+        expr = {
+            "code": lambda: upper_trim(s),
+            "text": lambda: F.trim(s),
+            "lower": lambda: F.lower(F.trim(s)),
+            "blank_null": lambda: blank_to_null(s),
+            "flag": lambda: truthy(s),
+            "money": lambda: money(s),
+            "int": lambda: blank_to_null(s).cast("int"),
+            "bigint": lambda: blank_to_null(s).cast("bigint"),
+            "date": lambda: iso_date(blank_to_null(s)),
+        }[kind]()
+        cols.append(expr.alias(out))
+    return df.select(*cols)

@@ -15,10 +15,19 @@ from tidemark.functions.text import col_
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Row counts of lookups already checked in this process, by the lookup plan's semantic hash, so a job that
+# joins the same dimension several times counts it once.
+_CHECKED_ROWS: dict[int, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a lookup for broadcast only after counting it; above ``max_rows`` it is left to a shuffle join
     (and to adaptive execution, which may still broadcast it once its real size is known)."""
-    n = df.count()
+    key = df.semanticHash()
+    n = _CHECKED_ROWS.get(key)
+    if n is None:
+        n = df.count()
+        _CHECKED_ROWS[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -73,7 +82,7 @@ def attach_totals(base: DataFrame, totals: DataFrame, on: Sequence[str], fill: d
 
 
 def offset_candidates(diffs: DataFrame, keys: dict, rules: Sequence[tuple[str, dict]], value: str,
-                      tol, date_key: str) -> DataFrame:
+                      tol) -> DataFrame:
     """For each out-of-tolerance difference, the best counterpart that cancels it within ``tol``.
 
     ``keys`` maps logical names (``store``, ``department``, ``date``) to column names. Each rule is
@@ -105,8 +114,8 @@ def offset_candidates(diffs: DataFrame, keys: dict, rules: Sequence[tuple[str, d
             left = left.withColumn("_join_date", F.date_add(F.col(f"a_{name_date}"), F.col("_off")))
         else:
             left = left.withColumn("_join_date", F.col(f"a_{name_date}"))
-        # Cancelling amounts: b is close to -a. Bucket of -a is -bucket(a) - 1 or -bucket(a) (boundary),
-        # so probe three neighbouring buckets on the left side.
+        # Cancelling amounts: |a + b| <= tol puts b's bucket within [-bucket(a) - 2, -bucket(a) + 1],
+        # so the left side probes those four buckets.
         if use_bucket:
             left = left.withColumn("_probe", F.explode(F.array(
                 *[(-F.col("a_bucket") + k).cast("long") for k in (-2, -1, 0, 1)])))
@@ -141,3 +150,71 @@ def offset_candidates(diffs: DataFrame, keys: dict, rules: Sequence[tuple[str, d
         F.col("_best.rule_label").alias("offset_status"), F.col("_best.cp_date").alias("counterpart_date"),
         F.col("_best.cp_store").alias("counterpart_store"),
         F.col("_best.cp_department").alias("counterpart_department"))
+
+
+def crosswalk(df: DataFrame, xref: DataFrame, left_key: Column, right_key: str, columns: Sequence[str],
+              when: Column | None = None) -> DataFrame:
+    """Left equi-join to a crosswalk on a normalised key, optionally only for rows meeting ``when``;
+    unmapped rows keep NULL in ``columns``. The crosswalk is broadcast after its size is checked."""
+    x = bounded_broadcast(xref.select(F.col(right_key).alias("_xkey"), *columns))
+    cond = left_key == F.col("_xkey")
+    if when is not None:
+        cond = cond & when
+    return df.join(x, cond, "left").drop("_xkey")
+
+
+def resolve_entity(df: DataFrame, xref: DataFrame, pairs: Sequence[tuple[str, str]], value: str,
+                   out: str) -> DataFrame:
+    """Look an entity up by several alternative identifiers; the first identifier that hits wins.
+    ``pairs`` lists ``(column in df, column in xref)`` in priority order; one checked broadcast join each."""
+    hits = []
+    for i, (left, right) in enumerate(pairs):
+        x = bounded_broadcast(xref.select(F.col(right).alias(f"_rk{i}"), F.col(value).alias(f"_rv{i}")))
+        df = df.join(x, F.col(left) == F.col(f"_rk{i}"), "left").drop(f"_rk{i}")
+        hits.append(F.col(f"_rv{i}"))
+    return df.withColumn(out, F.coalesce(*hits)).drop(*[f"_rv{i}" for i in range(len(pairs))])
+
+
+def flag_membership(df: DataFrame, ref: DataFrame, left_key: str, right_key: str, exists_out: str,
+                    within: tuple[str, str, str] | None = None, inside_out: str | None = None) -> DataFrame:
+    """Semi/anti test kept as flags: does the key exist in ``ref``, and (with ``within`` = (date column of
+    df, start column of ref, end column of ref)) is the date inside the entity's inclusive interval, a NULL
+    end meaning open-ended? Rows are never dropped."""
+    cols = [F.col(right_key).alias("_mkey")]
+    if within:
+        cols += [F.col(within[1]).alias("_mstart"), F.col(within[2]).alias("_mend")]
+        r = bounded_broadcast(ref.select(*cols))
+    else:
+        r = bounded_broadcast(ref.select(*cols).distinct())
+    out = df.join(r, F.col(left_key) == F.col("_mkey"), "left").withColumn(exists_out, F.col("_mkey").isNotNull())
+    if within:
+        d = F.col(within[0])
+        inside = (d >= F.col("_mstart")) & (d <= F.coalesce(F.col("_mend"), F.lit(OPEN_END).cast("date")))
+        out = out.withColumn(inside_out, F.when(F.col("_mkey").isNotNull(), F.coalesce(inside, F.lit(False))))
+        out = out.drop("_mstart", "_mend")
+    return out.drop("_mkey")
+
+
+def match_with_tolerance(expected: DataFrame, actual: DataFrame, keys: Sequence[str], expected_col: str,
+                         actual_col: str, tol=1, absent_as_zero: bool = False) -> DataFrame:
+    """Full outer join of expected and actual amounts on ``keys`` (a NULL key never matches), with
+    ``difference`` = actual - expected and a ``match_status``: ``unexpected_deposit``, ``missing``,
+    ``matched`` (within ``tol`` inclusive), ``short`` or ``over``. With ``absent_as_zero`` an absent side
+    counts as 0 and only the tolerance statuses apply. Every actual row keeps its own output row."""
+    e = expected.select(*[F.col(k).alias(f"_e_{k}") for k in keys],
+                        *[c for c in expected.columns if c not in keys])
+    a = actual.select(*[F.col(k).alias(f"_a_{k}") for k in keys], *[c for c in actual.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(f"_e_{k}") == F.col(f"_a_{k}")
+        cond = c if cond is None else cond & c
+    j = e.join(a, cond, "full")
+    j = j.select(*[F.coalesce(f"_e_{k}", f"_a_{k}").alias(k) for k in keys],
+                 *[c for c in j.columns if not c.startswith("_e_") and not c.startswith("_a_")])
+    if absent_as_zero:
+        diff = F.coalesce(F.col(actual_col), F.lit(0)) - F.coalesce(F.col(expected_col), F.lit(0))
+        j = j.withColumn("difference", diff.cast("decimal(22,2)"))
+        return j.withColumn("match_status", tolerance_status("difference", tol))
+    j = j.withColumn("difference", (F.col(actual_col) - F.col(expected_col)).cast("decimal(22,2)"))
+    return j.withColumn("match_status", tolerance_status(
+        "difference", tol, missing_expected=F.col(expected_col).isNull(), missing_actual=F.col(actual_col).isNull()))

@@ -96,3 +96,15 @@ def top_member(df: DataFrame, keys: Sequence[str], member: str, amount: str,
     best = per.groupBy(*keys).agg(F.min(F.struct((-F.col("_tot")).alias("neg"), F.col(member).alias("m"),
                                                    F.col("_tot").alias("t"))).alias("_b"))
     return best.select(*keys, F.col("_b.m").alias(member_out), F.col("_b.t").alias(amount_out))
+
+
+def baseline_alerts(df: DataFrame, key: Sequence[str], value: str, quiet, k: float = 2, floor: float = 0.01,
+                    baseline_out: str = "baseline", flag_out: str = "above_baseline") -> DataFrame:
+    """Per key, threshold = max(mean + k x sample standard deviation of ``value`` over the ``quiet`` rows,
+    ``floor``), an undefined deviation (one quiet row) counting as 0; rows strictly above it are flagged.
+    Keys without quiet rows are dropped. The per-key statistics are one small aggregate joined back."""
+    stats = (df.filter(quiet).groupBy(*key)
+             .agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
+             .select(*key, F.greatest(F.col("_mean") + k * F.coalesce(F.col("_sd"), F.lit(0.0)),
+                                      F.lit(floor)).alias(baseline_out)))
+    return df.join(stats, list(key), "inner").withColumn(flag_out, F.col(value) > F.col(baseline_out))

@@ -12,13 +12,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.functions.dates import dow_sunday_zero, iso_date, month_start
 from tidemark.functions.keys import row_key
 from tidemark.functions.text import blank_to_null, truthy, upper_trim
 from tidemark.operators import checks as ck
 from tidemark.operators.cleanse import classify, flag_duplicates
-from tidemark.operators.match import bounded_broadcast
+from tidemark.operators.match import bounded_broadcast, flag_membership
 from tidemark.operators.metrics import exact_ratio, label_rank, one_minus_ratio, ratio
 from tidemark.sources import warehouse
 from tidemark.sources.tables import read_table
@@ -40,8 +41,11 @@ INSUFFICIENT = "Insufficient days"
 MIN_DAYS = 20
 
 
-def _bigint(c) -> F.Column:
-    return blank_to_null(F.col(c).cast("string")).cast("bigint")
+def _bigint(df: DataFrame, c: str) -> F.Column:
+    """An id column as bigint: numeric extracts are cast directly, text ones trimmed (blank is NULL)."""
+    if isinstance(df.schema[c].dataType, StringType):
+        return blank_to_null(F.col(c)).cast("bigint")
+    return F.col(c).cast("bigint")
 
 
 def _desc_map(mapping: dict, c) -> F.Column:
@@ -65,7 +69,7 @@ def stage_schools(raw: DataFrame) -> DataFrame:
 def stage_students(raw: DataFrame) -> DataFrame:
     grade = F.trim("grade_level")
     return raw.select(
-        _bigint("student_id").alias("student_id"),
+        _bigint(raw, "student_id").alias("student_id"),
         upper_trim("school_code").alias("school_code"),
         grade.alias("grade_level"),
         F.when(grade == "K", F.lit(0)).otherwise(grade.cast("int")).alias("grade_order"),
@@ -87,7 +91,7 @@ def stage_calendar(raw: DataFrame) -> DataFrame:
 def label_attendance(raw: DataFrame, calendar: DataFrame, students: DataFrame) -> DataFrame:
     """One row per extract row with exactly one ``dq_status``; no row is dropped."""
     typed = raw.select(
-        _bigint("student_id").alias("student_id"),
+        _bigint(raw, "student_id").alias("student_id"),
         upper_trim("school_code").alias("school_code"),
         iso_date("attendance_date").alias("attendance_date"),
         upper_trim("attendance_status").alias("attendance_status"),
@@ -99,20 +103,16 @@ def label_attendance(raw: DataFrame, calendar: DataFrame, students: DataFrame) -
         [F.col("extract_ts").asc_nulls_last(), F.col("source_system").asc_nulls_last()])
     cal = bounded_broadcast(calendar.select(F.col("calendar_date").alias("_cal_date"),
                                             F.col("is_school_day").alias("_school_day")))
-    roster = students.select(F.col("student_id").alias("_sid"), F.col("enrollment_date").alias("_enrolled"),
-                             F.col("withdrawal_date").alias("_withdrawn"))
-    roster = bounded_broadcast(roster)
-    j = (typed.join(cal, typed.attendance_date == cal._cal_date, "left")
-         .join(roster, typed.student_id == roster._sid, "left"))
+    j = typed.join(cal, typed.attendance_date == cal._cal_date, "left")
+    j = flag_membership(j, students, "student_id", "student_id", "_on_roster",
+                        within=("attendance_date", "enrollment_date", "withdrawal_date"), inside_out="_enrolled")
     status = F.col("attendance_status")
     dq = classify([
         (F.col("dup_rank") > 1, "duplicate"),
         (~status.isin("P", "A", "T"), "invalid_status"),
         (~F.coalesce(F.col("_school_day"), F.lit(False)), "non_school_day"),
-        (F.col("_sid").isNull(), "unknown_student"),
-        ((F.col("attendance_date") < F.col("_enrolled"))
-         | (F.col("attendance_date") > F.coalesce(F.col("_withdrawn"), F.lit("9999-12-31").cast("date"))),
-         "outside_enrollment"),
+        (~F.col("_on_roster"), "unknown_student"),
+        (~F.col("_enrolled"), "outside_enrollment"),
     ], "valid")
     desc = (F.when(status == "P", "Present").when(status == "A", "Absent").when(status == "T", "Tardy"))
     return j.select("student_id", "school_code", "attendance_date", "attendance_status",

@@ -19,8 +19,9 @@ from tidemark.functions.dates import is_quiet_month, iso_date, month_start, seas
 from tidemark.functions.text import blank_to_null, upper_trim
 from tidemark.operators import checks as ck
 from tidemark.operators.cleanse import band, classify, flag_duplicates, repair_codes
-from tidemark.operators.match import bounded_broadcast
-from tidemark.operators.metrics import exact_ratio, ratio, top_n_per_group, with_all_member
+from tidemark.operators.match import bounded_broadcast, flag_membership
+from tidemark.operators.metrics import baseline_alerts, change_vs_prior_month, exact_ratio, ratio, share_of_total, \
+    top_n_per_group, with_all_member
 from tidemark.plans.attendance import reject_rate, reject_rate_check
 from tidemark.sources import warehouse
 from tidemark.sources.tables import read_table
@@ -101,17 +102,15 @@ def label_encounters(raw: DataFrame, facilities: DataFrame, codes: DataFrame,
         code.alias("icd10_code"),
         (~code.eqNullSafe(F.trim("primary_dx_code"))).alias("code_was_normalized"),
         "dup_rank")
-    fac = bounded_broadcast(facilities.select(F.col("facility_id").alias("_fac")))
-    cds = bounded_broadcast(codes.select(F.col("icd10_code").alias("_code")))
-    j = (typed.join(fac, typed.facility_id == fac._fac, "left")
-         .join(cds, typed.icd10_code == cds._code, "left"))
+    j = flag_membership(typed, facilities, "facility_id", "facility_id", "_known_facility")
+    j = flag_membership(j, codes, "icd10_code", "icd10_code", "_known_code")
     ed = F.col("encounter_date")
     dq = classify([
         (F.col("dup_rank") > 1, "duplicate"),
         (ed.isNull() | ~ed.between(F.lit(window[0]).cast("date"), F.lit(window[1]).cast("date")), "invalid_date"),
-        (F.col("_fac").isNull(), "unknown_facility"),
+        (~F.col("_known_facility"), "unknown_facility"),
         (F.col("icd10_code").isNull(), "missing_code"),
-        (F.col("_code").isNull(), "invalid_code"),
+        (~F.col("_known_code"), "invalid_code"),
     ], "valid")
     return j.select(
         "encounter_id", "facility_id", "encounter_date", month_start(ed).alias("month_start"),
@@ -142,19 +141,14 @@ def build_top10(fct: DataFrame, n: int = 10) -> DataFrame:
     so the windows and the prior-month self-join only see one row per facility, month and code."""
     counts = with_all_member(fct, ["facility_id", "month_start", "icd10_code"], "facility_id",
                              [F.count(F.lit(1)).alias("encounters")], ALL)
-    w = Window.partitionBy("facility_id", "month_start")
-    counts = counts.withColumn("share_of_visits", exact_ratio(F.col("encounters"), F.sum("encounters").over(w), 4))
-    prior = counts.select("facility_id", F.add_months("month_start", 1).alias("month_start"), "icd10_code",
-                          F.col("encounters").alias("prior_month_encounters"))
-    joined = counts.join(prior, ["facility_id", "month_start", "icd10_code"], "left")
+    counts = share_of_total(counts, "encounters", ["facility_id", "month_start"], "share_of_visits", 4)
+    joined = change_vs_prior_month(counts, ["facility_id", "icd10_code"], "month_start", "encounters",
+                                   "prior_month_encounters", "pct_change_vs_prior", 4, 12)
     top = top_n_per_group(joined, ["facility_id", "month_start"],
                           [F.col("encounters").desc(), F.col("icd10_code").asc()], n, "dx_rank")
-    change = F.round(F.try_divide((F.col("encounters") - F.col("prior_month_encounters")).cast("decimal(28,0)"),
-                                  F.col("prior_month_encounters").cast("decimal(28,0)")), 4)
     return top.select("facility_id", "month_start", F.col("dx_rank").cast("int"), "icd10_code",
                       F.col("encounters").cast("bigint"), "share_of_visits",
-                      F.col("prior_month_encounters").cast("bigint"),
-                      change.cast("decimal(12,4)").alias("pct_change_vs_prior"))
+                      F.col("prior_month_encounters").cast("bigint"), "pct_change_vs_prior")
 
 
 def build_week_flu(fct: DataFrame) -> DataFrame:
@@ -163,17 +157,14 @@ def build_week_flu(fct: DataFrame) -> DataFrame:
                              [F.count(F.lit(1)).alias("total_encounters"),
                               F.count_if(F.coalesce("is_influenza", F.lit(False))).alias("flu_encounters")], ALL)
     weekly = weekly.withColumn("_share", ratio(F.col("flu_encounters"), F.col("total_encounters")))
-    base = (weekly.filter(is_quiet_month("week_start")).groupBy("facility_id")
-            .agg(F.avg("_share").alias("_mean"), F.stddev_samp("_share").alias("_sd"))
-            .select("facility_id", F.greatest(F.col("_mean") + BASELINE_SIGMAS * F.coalesce(F.col("_sd"), F.lit(0.0)),
-                                              F.lit(BASELINE_FLOOR)).alias("_baseline")))
-    return (weekly.join(base, "facility_id", "inner").select(
+    flagged = baseline_alerts(weekly, ["facility_id"], "_share", is_quiet_month("week_start"), BASELINE_SIGMAS,
+                              BASELINE_FLOOR, "_baseline", "above_baseline")
+    return flagged.select(
         "facility_id", "week_start", F.col("total_encounters").cast("bigint"),
         F.col("flu_encounters").cast("bigint"),
         exact_ratio(F.col("flu_encounters"), F.col("total_encounters"), 4).alias("flu_share"),
-        F.round(F.col("_baseline"), 4).cast("decimal(6,4)").alias("baseline_share"),
-        (F.col("_share") > F.col("_baseline")).alias("above_baseline"),
-        season_start_year("week_start").cast("int").alias("season_start_year")))
+        F.round(F.col("_baseline"), 4).cast("decimal(6,4)").alias("baseline_share"), "above_baseline",
+        season_start_year("week_start").cast("int").alias("season_start_year"))
 
 
 def build_ili_series(ili: DataFrame) -> DataFrame:

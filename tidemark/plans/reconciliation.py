@@ -19,7 +19,8 @@ from tidemark.functions.keys import hashed_key
 from tidemark.functions.text import extract_or_null, money, money_text, pad_sku, upper_trim
 from tidemark.operators import checks as ck
 from tidemark.operators.cleanse import infer_year, sequence_rows
-from tidemark.operators.match import bounded_broadcast, count_nearby, offset_candidates, tolerance_status
+from tidemark.operators.match import bounded_broadcast, count_nearby, crosswalk, match_with_tolerance, \
+    offset_candidates, resolve_entity
 from tidemark.operators.metrics import exact_ratio, stack_sources
 from tidemark.sources import warehouse
 from tidemark.sources.tables import read_table
@@ -74,7 +75,6 @@ def processors_table(spark: SparkSession) -> DataFrame:
 
 def stage_pos_lines(raw: DataFrame, stores: DataFrame) -> DataFrame:
     """Typed register lines with store and business date; repeated lines stay."""
-    xref = bounded_broadcast(stores.select(F.col("retail_store_no").alias("_store_no"), "store_id"))
     ts = F.trim(F.col("txn_ts").cast("string")).cast("timestamp_ntz")
     typed = raw.select(
         F.col("txn_id"), F.trim(F.col("store_no").cast("string")).alias("_store_no"),
@@ -87,15 +87,12 @@ def stage_pos_lines(raw: DataFrame, stores: DataFrame) -> DataFrame:
         money(F.col("line_discount").cast("string")).alias("line_discount"),
         money(F.col("line_amount").cast("string")).alias("line_amount"),
         upper_trim("tender_type").alias("tender_type"))
-    return typed.join(xref, "_store_no", "left").select(
+    return crosswalk(typed, stores, F.col("_store_no"), "retail_store_no", ["store_id"]).select(
         "txn_id", "store_id", "register_no", "txn_ts", "business_date", "sku", "item_description", "qty",
         "unit_price", "line_discount", "line_amount", "tender_type")
 
 
 def stage_gl_journal(raw: DataFrame, stores: DataFrame, accounts: DataFrame) -> DataFrame:
-    xref = bounded_broadcast(stores.select(F.col("gl_entity").alias("_entity"), "store_id"))
-    acct = F.broadcast(accounts.select(F.col("account").alias("_acct"), F.col("department"),
-                                       F.col("is_revenue").alias("_rev")))
     typed = raw.select(
         F.trim(F.col("entity").cast("string")).alias("_entity"),
         F.to_date(F.trim(F.col("posting_date").cast("string")), "yyyyMMdd").alias("posting_date"),
@@ -104,7 +101,9 @@ def stage_gl_journal(raw: DataFrame, stores: DataFrame, accounts: DataFrame) ->
         money(F.col("debit").cast("string")).alias("debit"),
         money(F.col("credit").cast("string")).alias("credit"),
         upper_trim("source").alias("source"))
-    j = typed.join(xref, "_entity", "left").join(acct, F.col("account") == F.col("_acct"), "left")
+    j = crosswalk(typed, stores, F.col("_entity"), "gl_entity", ["store_id"])
+    j = crosswalk(j, accounts.select("account", "department", F.col("is_revenue").alias("_rev")),
+                  F.col("account"), "account", ["department", "_rev"])
     return j.select("store_id", "posting_date", "account", "department",
                     F.coalesce(F.col("_rev"), F.lit(False)).alias("is_revenue"), "description", "debit", "credit",
                     (F.col("credit") - F.col("debit")).cast("decimal(13,2)").alias("net_credit"), "source")
@@ -130,13 +129,8 @@ def parse_bank_lines(raw_text: DataFrame, stores: DataFrame) -> DataFrame:
     full = F.try_to_date(F.col("_ymd"), "yyyyMMdd")
     parsed = parsed.withColumn(
         "batch_date", F.when(F.col("_ymd").isNotNull(), full).otherwise(infer_year(F.col("_mmdd"), F.col("post_date"))))
-    card = bounded_broadcast(stores.select(F.col("card_merchant_id").alias("_card_id"),
-                                           F.col("store_id").alias("_s1")))
-    cafe = bounded_broadcast(stores.select(F.col("cafe_merchant_id").alias("_cafe_id"),
-                                           F.col("store_id").alias("_s2")))
-    loc = bounded_broadcast(stores.select(F.col("retail_store_no").alias("_loc"), F.col("store_id").alias("_s3")))
-    j = parsed.join(card, "_card_id", "left").join(cafe, "_cafe_id", "left").join(loc, "_loc", "left")
-    return j.withColumn("store_id", F.coalesce("_s1", "_s2", "_s3"))
+    return resolve_entity(parsed, stores, [("_card_id", "card_merchant_id"), ("_cafe_id", "cafe_merchant_id"),
+                                           ("_loc", "retail_store_no")], "store_id", "store_id")
 
 
 def stage_bank_transactions(raw: DataFrame, stores: DataFrame) -> DataFrame:
@@ -213,7 +207,7 @@ def build_sales_vs_ledger(daily: DataFrame, journal: DataFrame, tol=TOLERANCE) -
         ("wrong_department", {"equal": ["store"], "differ": ["department"]}),
     ]
     best = offset_candidates(j.filter(out_tol), {"store": "store_id", "department": "department",
-                                                 "date": "business_date"}, rules, "difference", tol, "business_date")
+                                                 "date": "business_date"}, rules, "difference", tol)
     keys = ["store_id", "department", "business_date"]
     bj = best.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "offset_status", "counterpart_date",
                      "counterpart_store", "counterpart_department")
@@ -297,20 +291,12 @@ def build_cash_vs_bank(pos_daily: DataFrame, bank: DataFrame, stores: DataFrame,
     expected = (stack_sources(parts).groupBy("store_id", "business_date")
                 .agg(F.round(F.sum("_gross"), 2).cast("decimal(22,2)").alias("expected_cash")))
     dep = bank.filter(F.col("processor") == "ARMORED").select(
-        F.col("store_id").alias("_ds"), F.col("batch_date").alias("_dd"), F.col("amount").alias("deposit_amount"),
+        "store_id", F.col("batch_date").alias("business_date"), F.col("amount").alias("deposit_amount"),
         F.col("post_date").alias("deposit_date"), "bank_line_id")
-    e = expected.select(F.col("store_id").alias("_es"), F.col("business_date").alias("_ed"), "expected_cash")
-    cond = (F.col("_es") == F.col("_ds")) & (F.col("_ed") == F.col("_dd"))
-    j = e.join(dep, cond, "full").select(
-        F.coalesce("_es", "_ds").alias("store_id"), F.coalesce("_ed", "_dd").alias("business_date"),
-        "expected_cash", "deposit_amount", "deposit_date", "bank_line_id")
-    diff = (F.col("deposit_amount") - F.col("expected_cash")).cast("decimal(22,2)")
-    j = j.withColumn("difference", diff)
-    status = tolerance_status("difference", tol, missing_expected=F.col("expected_cash").isNull(),
-                              missing_actual=F.col("deposit_amount").isNull())
+    j = match_with_tolerance(expected, dep, ["store_id", "business_date"], "expected_cash", "deposit_amount", tol)
     return j.select("store_id", "business_date", monday_week("business_date").alias("week_start"),
                     "expected_cash", "deposit_amount", "deposit_date", "difference", "bank_line_id",
-                    status.alias("match_status"))
+                    "match_status")
 
 
 def _severity(amount, status, timing) -> F.Column:
