@@ -24,6 +24,9 @@ from tidemark.operators.match import bounded_broadcast, count_nearby, crosswalk,
 from tidemark.operators.metrics import exact_ratio, stack_sources
 from tidemark.sources import warehouse
 from tidemark.sources.tables import read_table
+from tidemark.plans.store_systems import auto_daily_sales, build_auto_parts_vs_inventory, build_product_master, \
+    cafe_daily_sales, card_gross_inputs, cash_inputs, master_exceptions, parts_exceptions, stage_auto_lines, \
+    stage_cafe_sales, stage_cafe_tenders, stage_inventory_movements, stage_part_xref, stage_price_book, stage_products
 from tidemark.sources.warehouse import materialize
 
 TOLERANCE = 1
@@ -176,13 +179,17 @@ def build_pos_daily(pos: DataFrame, products: DataFrame | None = None) -> DataFr
         F.sum(F.when(F.col("tender_type") == "CASH", amount)).alias("cash_net"))
 
 
-def build_daily_sales(pos_daily: DataFrame) -> DataFrame:
-    """Register sales, cost and volume per store, business day and department ('Retail')."""
-    return pos_daily.select("store_id", "business_date", monday_week("business_date").alias("week_start"),
-                            F.lit("Retail").alias("department"),
-                            F.round("sales", 2).cast("decimal(22,2)").alias("net_sales"),
-                            F.round("cost", 2).cast("decimal(22,2)").alias("cost"),
-                            F.col("transactions").cast("bigint"), "cost_estimated")
+def build_daily_sales(pos_daily: DataFrame, extra: list[DataFrame] | None = None) -> DataFrame:
+    """Sales, cost and volume per store, business day and department: 'Retail' from the registers, plus
+    any other department's daily rows (``store_id, business_date, department, sales, cost, transactions,
+    cost_estimated``), such as the café and the auto center. Rounded once, after summing."""
+    retail = pos_daily.select("store_id", "business_date", F.lit("Retail").alias("department"), "sales", "cost",
+                              "transactions", "cost_estimated")
+    rows = stack_sources([retail] + list(extra or []))
+    return rows.select("store_id", "business_date", monday_week("business_date").alias("week_start"), "department",
+                       F.round("sales", 2).cast("decimal(22,2)").alias("net_sales"),
+                       F.round("cost", 2).cast("decimal(22,2)").alias("cost"),
+                       F.col("transactions").cast("bigint"), "cost_estimated")
 
 
 def build_sales_vs_ledger(daily: DataFrame, journal: DataFrame, tol=TOLERANCE) -> DataFrame:
@@ -393,6 +400,17 @@ def cash_exceptions(c: DataFrame) -> DataFrame:
                         F.lit(False))
 
 
+def system_exceptions(rows: DataFrame, check: str) -> DataFrame:
+    """Ledger rows for a check whose per-item rows carry their own texts and a two-part item key
+    (``_k1``, ``_k2``); never timing."""
+    out = rows.select(
+        hashed_key(F.lit(check), F.col("_k1"), F.col("_k2")).alias("exception_id"), F.lit(check).alias("check_name"),
+        F.col("match_status").alias("exception_type"), monday_week("business_date").alias("week_start"),
+        "business_date", "store_id", "department", "issue", "detail", F.col("amount").cast("decimal(22,2)"),
+        "likely_source", "suggested_action", F.lit(False).alias("is_timing"))
+    return out.withColumn("severity", _severity(F.col("amount"), F.col("exception_type"), F.col("is_timing")))
+
+
 def build_exception_ledger(parts: list[DataFrame], stores: DataFrame) -> DataFrame:
     """Union of the per-check exception rows with the store's city."""
     city = bounded_broadcast(stores.select("store_id", F.col("city").alias("store")))
@@ -440,11 +458,17 @@ def build_weekly_scorecard(daily: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 class ReconciliationModels:
-    """Lazily staged tables and marts of one set of store, register, ledger and bank extracts."""
+    """Lazily staged tables and marts of one set of store, register, ledger and bank extracts.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``systems`` optionally adds the store's other extracts as raw DataFrames, keyed ``products``,
+    ``price_book``, ``auto_part_xref``, ``cafe_menu``, ``cafe_shift_sales``, ``cafe_shift_tenders``,
+    ``auto_work_order_lines`` and ``inventory_movements``; the marts then include their departments,
+    takings and checks."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, systems: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.systems = systems or {}
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -472,13 +496,60 @@ class ReconciliationModels:
         self.__dict__["bank"] = materialize(self.bank)
         return self
 
+    @cached_property
+    def products(self) -> DataFrame | None:
+        raw = self.systems.get("products")
+        return stage_products(raw) if raw is not None else None
+
+    @cached_property
+    def price_book(self) -> DataFrame | None:
+        raw = self.systems.get("price_book")
+        return stage_price_book(raw) if raw is not None else None
+
+    @cached_property
+    def cafe_sales(self) -> DataFrame | None:
+        raw, menu = self.systems.get("cafe_shift_sales"), self.systems.get("cafe_menu")
+        return stage_cafe_sales(raw, self.stores, menu) if raw is not None and menu is not None else None
+
+    @cached_property
+    def cafe_tenders(self) -> DataFrame | None:
+        raw = self.systems.get("cafe_shift_tenders")
+        return stage_cafe_tenders(raw, self.stores) if raw is not None else None
+
+    @cached_property
+    def auto_lines(self) -> DataFrame | None:
+        raw, xref = self.systems.get("auto_work_order_lines"), self.systems.get("auto_part_xref")
+        return stage_auto_lines(raw, self.stores, stage_part_xref(xref)) if raw is not None and xref is not None else None
+
+    @cached_property
+    def movements(self) -> DataFrame | None:
+        raw = self.systems.get("inventory_movements")
+        return stage_inventory_movements(raw, self.stores) if raw is not None else None
+
     @cached_property
     def pos_daily(self) -> DataFrame:
-        return build_pos_daily(self.pos)
+        return build_pos_daily(self.pos, self.products)
 
     @cached_property
     def daily(self) -> DataFrame:
-        return build_daily_sales(self.pos_daily)
+        extra = []
+        if self.cafe_sales is not None:
+            extra.append(cafe_daily_sales(self.cafe_sales))
+        if self.auto_lines is not None:
+            extra.append(auto_daily_sales(self.auto_lines, self.products))
+        return build_daily_sales(self.pos_daily, extra)
+
+    @cached_property
+    def parts_vs_inventory(self) -> DataFrame | None:
+        if self.auto_lines is None or self.products is None or self.movements is None:
+            return None
+        return build_auto_parts_vs_inventory(self.auto_lines, self.products, self.movements)
+
+    @cached_property
+    def product_master(self) -> DataFrame | None:
+        if self.products is None or self.price_book is None:
+            return None
+        return build_product_master(self.pos, self.products, self.price_book)
 
     @cached_property
     def sales_vs_ledger(self) -> DataFrame:
@@ -486,11 +557,13 @@ class ReconciliationModels:
 
     @cached_property
     def card_vs_bank(self) -> DataFrame:
-        return build_card_vs_bank(self.pos_daily, self.bank, self.stores, processors_table(self.spark))
+        return build_card_vs_bank(self.pos_daily, self.bank, self.stores, processors_table(self.spark),
+                                  card_gross_inputs(self.auto_lines, self.cafe_tenders, self.stores))
 
     @cached_property
     def cash_vs_bank(self) -> DataFrame:
-        return build_cash_vs_bank(self.pos_daily, self.bank, self.stores)
+        return build_cash_vs_bank(self.pos_daily, self.bank, self.stores,
+                                  cash_inputs(self.auto_lines, self.cafe_tenders, self.stores))
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -502,13 +575,22 @@ class ReconciliationModels:
         card = materialize(self.card_vs_bank)
         cash = materialize(self.cash_vs_bank)
         self.__dict__.update(sales_vs_ledger=sales, card_vs_bank=card, cash_vs_bank=cash)
-        return materialize(build_exception_ledger([sales_exceptions(sales), card_exceptions(card),
-                                                   cash_exceptions(cash)], self.stores))
+        parts = [sales_exceptions(sales), card_exceptions(card), cash_exceptions(cash)]
+        if self.parts_vs_inventory is not None:
+            parts.append(system_exceptions(parts_exceptions(self.parts_vs_inventory), CHECK_PARTS))
+        if self.product_master is not None:
+            parts.append(system_exceptions(master_exceptions(self.product_master), CHECK_MASTER))
+        return materialize(build_exception_ledger(parts, self.stores))
 
     @cached_property
     def check_summary(self) -> DataFrame:
-        return build_check_summary([(CHECK_SALES, self.sales_vs_ledger), (CHECK_CARD, self.card_vs_bank),
-                                    (CHECK_CASH, self.cash_vs_bank)], self.ledger)
+        ledger = self.ledger
+        items = [(CHECK_SALES, self.sales_vs_ledger), (CHECK_CARD, self.card_vs_bank), (CHECK_CASH, self.cash_vs_bank)]
+        if self.parts_vs_inventory is not None:
+            items.append((CHECK_PARTS, self.parts_vs_inventory))
+        if self.product_master is not None:
+            items.append((CHECK_MASTER, self.product_master))
+        return build_check_summary(items, ledger)
 
     @cached_property
     def scorecard(self) -> DataFrame:
@@ -542,10 +624,18 @@ def daily_department_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ReconciliationModels(spark, tables_dir).daily
 
 
-def control_totals(pos: DataFrame, daily: DataFrame, tol: str = "0.01") -> DataFrame:
-    """Departments whose register total did not reach the daily sales mart (to the cent)."""
-    src = pos.agg(F.sum("line_amount").alias("source_total")).select(
-        F.lit("Retail").alias("department"), F.col("source_total").cast("decimal(22,2)"))
+def control_totals(pos: DataFrame, daily: DataFrame, tol: str = "0.01", cafe_sales: DataFrame | None = None,
+                   auto_lines: DataFrame | None = None) -> DataFrame:
+    """Departments whose source sales total did not reach the daily sales mart (to the cent)."""
+    sources = [pos.agg(F.sum("line_amount").alias("source_total")).select(F.lit("Retail").alias("department"),
+                                                                          "source_total")]
+    if cafe_sales is not None:
+        sources.append(cafe_sales.agg(F.sum("net_sales").alias("source_total")).select(
+            F.lit("Café").alias("department"), "source_total"))
+    if auto_lines is not None:
+        sources.append(auto_lines.agg(F.sum("amount").alias("source_total")).select(
+            F.lit("Auto Center").alias("department"), "source_total"))
+    src = stack_sources(sources).select("department", F.col("source_total").cast("decimal(22,2)"))
     mart = daily.groupBy("department").agg(F.sum("net_sales").cast("decimal(22,2)").alias("mart_total"))
     j = src.join(mart, "department", "left")
     return j.filter(F.col("mart_total").isNull()
@@ -555,7 +645,7 @@ def control_totals(pos: DataFrame, daily: DataFrame, tol: str = "0.01") -> DataF
 def sales_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of sales conservation between register lines and the daily sales mart."""
     m = ReconciliationModels(spark, tables_dir)
-    return control_totals(m.pos, m.daily)
+    return control_totals(m.pos, m.daily, cafe_sales=m.cafe_sales, auto_lines=m.auto_lines)
 
 
 def unidentified_deposits(bank: DataFrame) -> DataFrame:
