@@ -37,10 +37,13 @@ def save_table(df: DataFrame, run_dir: str, name: str, partition_by: list[str] |
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small derived table into the shared checkpoint folder, so plans that read it several
-    times compute it once and a lost executor does not replay its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a derived table once into the shared work folder and scan it back, so plans that read it
+    several times compute it once and a lost executor does not replay its lineage. (Unlike an RDD
+    checkpoint, which computes an unpersisted plan twice, the write computes it once.)"""
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
