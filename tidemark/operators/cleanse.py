@@ -129,3 +129,13 @@ def conform_columns(df: DataFrame, spec: dict[str, tuple[str, str]]) -> DataFram
         }[kind]()
         cols.append(expr.alias(out))
     return df.select(*cols)
+
+
+def slice_by(df: DataFrame, **patterns: str) -> DataFrame:
+    """Dashboard filter: one SQL ``LIKE`` pattern per column; ``'%'`` keeps every non-NULL value, so rows
+    with a NULL in a filtered column never match."""
+    cond = None
+    for column, pattern in patterns.items():
+        c = F.col(column).like(pattern)
+        cond = c if cond is None else cond & c
+    return df if cond is None else df.filter(cond)

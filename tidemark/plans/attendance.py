@@ -18,7 +18,7 @@ from tidemark.functions.dates import dow_sunday_zero, iso_date, month_start
 from tidemark.functions.keys import row_key
 from tidemark.functions.text import blank_to_null, truthy, upper_trim
 from tidemark.operators import checks as ck
-from tidemark.operators.cleanse import classify, flag_duplicates
+from tidemark.operators.cleanse import classify, flag_duplicates, slice_by
 from tidemark.operators.match import bounded_broadcast, flag_membership
 from tidemark.operators.metrics import exact_ratio, label_rank, one_minus_ratio, ratio
 from tidemark.sources import warehouse
@@ -321,8 +321,8 @@ def school_daily_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _slice(df: DataFrame, level: str, cluster: str) -> DataFrame:
-    """Dashboard filter: SQL LIKE per dimension; '%' matches every non-NULL value."""
-    return df.filter(F.col("school_level").like(level) & F.col("cluster").like(cluster))
+    """Dashboard filter on school level and cluster (SQL LIKE patterns)."""
+    return slice_by(df, school_level=level, cluster=cluster)
 
 
 def attendance_headline(spark: SparkSession, tables_dir: str, level: str = "%", cluster: str = "%") -> DataFrame:

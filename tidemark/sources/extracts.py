@@ -52,6 +52,12 @@ def read_raw_csv(spark: SparkSession, path: str, load_ts=None) -> DataFrame:
     return as_raw_text(df, load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
 
 
+def read_lookup(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A small typed lookup table from a headed CSV with a declared schema, so identifiers that look
+    numeric (accounts, merchant ids, SKUs) stay text."""
+    return spark.read.options(header="true", mode="FAILFAST", encoding="UTF-8").schema(schema).csv(path)
+
+
 def _land(frames: dict[str, DataFrame], out_dir: str) -> list[tuple[str, int, int]]:
     """Write each frame as a raw table, replacing the previous load, counting rows while writing."""
     results = []
