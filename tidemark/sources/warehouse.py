@@ -29,9 +29,6 @@ def new_run(spark: SparkSession, project: str, root: str | None = None) -> str:
 def save_table(df: DataFrame, run_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Fully replace one table of the run and scan it back, which also cuts the plan's lineage."""
     path = f"{run_dir}/{name}"
-    if partition_by:
-        # Each task writes its rows grouped by partition value, one open file at a time.
-        df = df.sortWithinPartitions(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
