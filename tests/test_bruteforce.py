@@ -187,3 +187,43 @@ def test_check_suites_report_every_test(spark, small_dir):
         rows = fn(spark, small_dir).collect()
         assert len(rows) == n and len({r.check_name for r in rows}) == n
         assert all(r.violations >= 0 for r in rows)
+
+
+def test_absence_streaks(spark, odd_dir):
+    fct = attendance.fct_attendance_daily(spark, odd_dir).collect()
+    per_day = defaultdict(int)
+    for r in fct:
+        if r.is_absent is not None:
+            key = (r.student_id, r.attendance_date)
+            per_day[key] = max(per_day.get(key, 0), r.is_absent)
+    days = defaultdict(list)
+    for (sid, d), a in per_day.items():
+        days[sid].append((d, a))
+    exp = set()
+    for sid, rows in days.items():
+        rows.sort()
+        run = []
+        for d, a in rows + [(None, 0)]:
+            if a == 1:
+                run.append(d)
+            else:
+                if len(run) >= 3:
+                    exp.add((sid, run[0], run[-1], len(run)))
+                run = []
+    got = {(r.student_id, r.streak_start, r.streak_end, r.streak_days)
+           for r in attendance.absence_streaks(spark, odd_dir).collect()}
+    assert got == exp and exp
+
+
+def test_settlement_lag(spark, marts):
+    card = ReconciliationModels(spark, marts["tables"]).card_vs_bank.collect()
+    exp = defaultdict(list)
+    for r in card:
+        if r.deposit_amount is not None and r.batch_date is not None:
+            exp[(r.processor, r.store_id, r.week_start)].append(r.days_to_deposit)
+    got = {(r.processor, r.store_id, r.week_start): r for r in reports.settlement_lag(spark, marts["tables"]).collect()}
+    assert set(got) == set(exp)
+    for k, v in exp.items():
+        assert got[k].deposits == len(v) and got[k].max_days_to_deposit == max(v)
+        assert got[k].mean_days_to_deposit == pytest.approx(sum(v) / len(v))
+        assert got[k].deposits_after_threshold == sum(d > 6 for d in v)

@@ -208,3 +208,11 @@ def test_plans_stay_in_the_jvm(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_null_status_can_be_rejected(spark):
+    rows = [(1, "SC1", "2025-08-19", None, None, "SIS", "2025-08-20T02:00:00")]
+    schools, students, calendar, raw = _attendance_inputs(spark, rows)
+    kept = attendance.label_attendance(raw, calendar, students).collect()[0]
+    rejected = attendance.label_attendance(raw, calendar, students, reject_null_status=True).collect()[0]
+    assert (kept.dq_status, rejected.dq_status) == ("valid", "invalid_status")

@@ -88,8 +88,12 @@ def stage_calendar(raw: DataFrame) -> DataFrame:
         month_start(d).alias("month_start"))
 
 
-def label_attendance(raw: DataFrame, calendar: DataFrame, students: DataFrame) -> DataFrame:
-    """One row per extract row with exactly one ``dq_status``; no row is dropped."""
+def label_attendance(raw: DataFrame, calendar: DataFrame, students: DataFrame,
+                     reject_null_status: bool = False) -> DataFrame:
+    """One row per extract row with exactly one ``dq_status``; no row is dropped.
+
+    A NULL status passes the status rule and can end up valid, counting as an enrolled day that is
+    neither present nor absent; ``reject_null_status`` labels it ``invalid_status`` instead."""
     typed = raw.select(
         _bigint(raw, "student_id").alias("student_id"),
         upper_trim("school_code").alias("school_code"),
@@ -109,7 +113,7 @@ def label_attendance(raw: DataFrame, calendar: DataFrame, students: DataFrame) -
     status = F.col("attendance_status")
     dq = classify([
         (F.col("dup_rank") > 1, "duplicate"),
-        (~status.isin("P", "A", "T"), "invalid_status"),
+        ((status.isNull() if reject_null_status else F.lit(False)) | ~status.isin("P", "A", "T"), "invalid_status"),
         (~F.coalesce(F.col("_school_day"), F.lit(False)), "non_school_day"),
         (~F.col("_on_roster"), "unknown_student"),
         (~F.col("_enrolled"), "outside_enrollment"),
@@ -533,3 +537,29 @@ def attendance_build(spark: SparkSession, tables_dir: str, root: str | None = No
                                                     max_reject_pct))
     warehouse.audit_and_publish(spark, "attendance", run, results, root)
     return summary
+
+
+def build_absence_streaks(fct: DataFrame, min_days: int = 3) -> DataFrame:
+    """Runs of consecutive absences per student, counted in the student's own attendance days (so weekends
+    and holidays do not break a run), keeping runs of at least ``min_days``.
+
+    A day with several rows counts as absent when any of them is an absence. Gaps and islands: within a
+    student, the position among all days minus the position among absent days is constant along a run.
+    Windows are partitioned by student, one row per attendance day."""
+    days = (fct.filter(F.col("is_absent").isNotNull())
+            .groupBy("student_id", "attendance_date")
+            .agg(F.max("is_absent").alias("is_absent"), F.max("school_code").alias("school_code")))
+    w_all = Window.partitionBy("student_id").orderBy("attendance_date")
+    w_abs = Window.partitionBy("student_id", "is_absent").orderBy("attendance_date")
+    marked = days.select("student_id", "school_code", "attendance_date", "is_absent",
+                         (F.row_number().over(w_all) - F.row_number().over(w_abs)).alias("_island"))
+    runs = (marked.filter(F.col("is_absent") == 1).groupBy("student_id", "_island")
+            .agg(F.min("attendance_date").alias("streak_start"), F.max("attendance_date").alias("streak_end"),
+                 F.count(F.lit(1)).alias("streak_days"), F.max("school_code").alias("school_code")))
+    return runs.filter(F.col("streak_days") >= min_days).select(
+        "student_id", "school_code", "streak_start", "streak_end", F.col("streak_days").cast("bigint"))
+
+
+def absence_streaks(spark: SparkSession, tables_dir: str, min_days: int = 3) -> DataFrame:
+    """Students' runs of at least ``min_days`` consecutive absent attendance days, for early outreach."""
+    return build_absence_streaks(AttendanceModels(spark, tables_dir).fct, min_days)
