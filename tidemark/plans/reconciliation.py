@@ -635,11 +635,17 @@ def control_totals(pos: DataFrame, daily: DataFrame, tol: str = "0.01", cafe_sal
     if auto_lines is not None:
         sources.append(auto_lines.agg(F.sum("amount").alias("source_total")).select(
             F.lit("Auto Center").alias("department"), "source_total"))
-    src = stack_sources(sources).select("department", F.col("source_total").cast("decimal(22,2)"))
-    mart = daily.groupBy("department").agg(F.sum("net_sales").cast("decimal(22,2)").alias("mart_total"))
-    j = src.join(mart, "department", "left")
-    return j.filter(F.col("mart_total").isNull()
-                    | (F.abs(F.col("source_total") - F.col("mart_total")) > F.lit(tol).cast("decimal(3,2)")))
+    # Both sides are stacked and summed per department: no join, one row per department.
+    src = stack_sources(sources).select("department", "source_total", F.lit(None).cast("decimal(22,2)").alias("m"))
+    mart = daily.select("department", F.lit(None).cast("decimal(22,2)").alias("source_total"),
+                        F.col("net_sales").alias("m"))
+    both = src.unionByName(mart).groupBy("department").agg(
+        F.sum("source_total").cast("decimal(22,2)").alias("source_total"),
+        F.sum("m").cast("decimal(22,2)").alias("mart_total"), F.count("source_total").alias("_has_source"))
+    return both.filter((F.col("_has_source") > 0) & (
+        F.col("mart_total").isNull()
+        | (F.abs(F.col("source_total") - F.col("mart_total")) > F.lit(tol).cast("decimal(3,2)")))
+    ).select("department", "source_total", "mart_total")
 
 
 def sales_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,9 +158,9 @@ def build_store_scorecard(scorecard: DataFrame, ledger: DataFrame, stores: DataF
         F.col("gross_margin_pct").cast("double").alias("gross_margin_pct"), "transactions",
         "open_exceptions", "open_amount", F.lit(None).cast("bigint").alias("bank_items"))
     # Store rows: every store for every week. Both sides are small dimensions (weeks x stores).
-    grid = (weeks.select("week_start", F.lit(1).alias("_k"))
-            .join(F.broadcast(stores.agg(F.collect_list("store_id").alias("_ids")).withColumn("_k", F.lit(1))), "_k")
-            .select("week_start", F.explode("_ids").alias("store_id")))
+    # The report weeks as one array (a scalar subquery, bounded by the number of weeks), exploded per store.
+    week_list = weeks.select(F.sort_array(F.collect_list("week_start"))).scalar()
+    grid = stores.select("store_id", F.explode(week_list).alias("week_start"))
     totals = dept.groupBy("week_start", "store_id").agg(
         F.sum("net_sales").alias("_sales"), F.sum("cost").alias("_cost"), F.sum("prior_sales").alias("_prior"))
     opened = (ledger.filter(~F.col("is_timing")).groupBy("week_start", "store_id").agg(
