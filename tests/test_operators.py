@@ -216,3 +216,15 @@ def test_null_status_can_be_rejected(spark):
     kept = attendance.label_attendance(raw, calendar, students).collect()[0]
     rejected = attendance.label_attendance(raw, calendar, students, reject_null_status=True).collect()[0]
     assert (kept.dq_status, rejected.dq_status) == ("valid", "invalid_status")
+
+
+def test_flag_duplicates_hot_copy_group(spark):
+    from tidemark.operators.cleanse import flag_duplicates
+    rows = [("hot", None, f"2026-01-{1 + i % 28:02d}") for i in range(3000)]
+    rows += [("hot", None, None), ("cold", "x", "2026-02-01"), ("cold", "x", "2026-01-15"), (None, None, "2026-03-01")]
+    df = spark.createDataFrame(rows, "k string, j string, ts string").repartition(8)
+    out = flag_duplicates(df, ["k", "j"], ["ts"]).collect()
+    survivors = [(r.k, r.j, r.ts) for r in out if not r.is_copy]
+    assert sorted(survivors, key=str) == sorted([("hot", None, "2026-01-01"), ("cold", "x", "2026-01-15"),
+                                                 (None, None, "2026-03-01")], key=str)
+    assert len(out) == len(rows)

@@ -11,14 +11,29 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import col_
 
 
-def flag_duplicates(df: DataFrame, keys: Sequence, order: Sequence, rank_col: str = "dup_rank") -> DataFrame:
-    """Number the copies of each key (NULLs group together); rank 1 is the surviving copy.
-
-    Copies are flagged, not dropped. The window is partitioned by the whole duplicate key, which is
-    close to unique, so no hot key concentrates in one task.
+def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag_col: str = "is_copy") -> DataFrame:
+    """Flag every copy of a key except one (NULLs in the key group together); copies are kept, not dropped.
+
+    The surviving copy is the first by ``order`` (ascending, NULLs last), ties broken by a per-row id. It is
+    found with an aggregate, which combines per task before the shuffle, and joined back on the key, so a
+    key with a huge number of copies is never sorted in a single task: adaptive execution splits the hot
+    key's side of the join. The row id comes straight from the scan, so every recomputation of a task
+    assigns the same ids.
     """
-    w = Window.partitionBy(*[col_(k) for k in keys]).orderBy(*[col_(o) for o in order])
-    return df.withColumn(rank_col, F.row_number().over(w))
+    parts = []
+    for c in order:
+        parts += [F.col(c).isNull(), F.col(c)]
+    ided = df.withColumn("_row_id", F.monotonically_increasing_id())
+    ided = ided.withColumn("_copy_rank", F.struct(*parts, F.col("_row_id")))
+    firsts = ided.groupBy(*[F.col(k).alias(f"_dk{i}") for i, k in enumerate(keys)]).agg(
+        F.min("_copy_rank").alias("_survivor"))
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_dk{i}"))
+        cond = c if cond is None else cond & c
+    joined = ided.join(firsts, cond, "left")
+    return (joined.withColumn(flag_col, F.col("_copy_rank") != F.col("_survivor"))
+            .drop("_row_id", "_copy_rank", "_survivor", *[f"_dk{i}" for i in range(len(keys))]))
 
 
 def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:

@@ -104,7 +104,7 @@ def label_attendance(raw: DataFrame, calendar: DataFrame, students: DataFrame,
         F.trim(F.col("extract_ts").cast("string")).cast("timestamp_ntz").alias("extract_ts"))
     typed = flag_duplicates(
         typed, ["student_id", "attendance_date", "school_code", "attendance_status", "absence_type"],
-        [F.col("extract_ts").asc_nulls_last(), F.col("source_system").asc_nulls_last()])
+        ["extract_ts", "source_system"])
     cal = bounded_broadcast(calendar.select(F.col("calendar_date").alias("_cal_date"),
                                             F.col("is_school_day").alias("_school_day")))
     j = typed.join(cal, typed.attendance_date == cal._cal_date, "left")
@@ -112,7 +112,7 @@ def label_attendance(raw: DataFrame, calendar: DataFrame, students: DataFrame,
                         within=("attendance_date", "enrollment_date", "withdrawal_date"), inside_out="_enrolled")
     status = F.col("attendance_status")
     dq = classify([
-        (F.col("dup_rank") > 1, "duplicate"),
+        (F.col("is_copy"), "duplicate"),
         ((status.isNull() if reject_null_status else F.lit(False)) | ~status.isin("P", "A", "T"), "invalid_status"),
         (~F.coalesce(F.col("_school_day"), F.lit(False)), "non_school_day"),
         (~F.col("_on_roster"), "unknown_student"),

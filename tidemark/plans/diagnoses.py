@@ -87,8 +87,7 @@ def label_encounters(raw: DataFrame, facilities: DataFrame, codes: DataFrame,
     """
     ranked = flag_duplicates(
         raw, ["encounter_id", "facility_id", "encounter_date", "primary_dx_code", "patient_age", "patient_sex"],
-        [F.col("extract_ts").asc_nulls_last(), F.col("encounter_type").asc_nulls_last(),
-         F.col("source_system").asc_nulls_last()])
+        ["extract_ts", "encounter_type", "source_system"])
     d = try_iso_date("encounter_date")
     code = repair_codes("primary_dx_code")
     typed = ranked.select(
@@ -101,12 +100,12 @@ def label_encounters(raw: DataFrame, facilities: DataFrame, codes: DataFrame,
         F.col("primary_dx_code").alias("raw_dx_code"),
         code.alias("icd10_code"),
         (~code.eqNullSafe(F.trim("primary_dx_code"))).alias("code_was_normalized"),
-        "dup_rank")
+        "is_copy")
     j = flag_membership(typed, facilities, "facility_id", "facility_id", "_known_facility")
     j = flag_membership(j, codes, "icd10_code", "icd10_code", "_known_code")
     ed = F.col("encounter_date")
     dq = classify([
-        (F.col("dup_rank") > 1, "duplicate"),
+        (F.col("is_copy"), "duplicate"),
         (ed.isNull() | ~ed.between(F.lit(window[0]).cast("date"), F.lit(window[1]).cast("date")), "invalid_date"),
         (~F.col("_known_facility"), "unknown_facility"),
         (F.col("icd10_code").isNull(), "missing_code"),
