@@ -139,10 +139,14 @@ def parse_bank_lines(raw_text: DataFrame, stores: DataFrame) -> DataFrame:
 def stage_bank_transactions(raw: DataFrame, stores: DataFrame) -> DataFrame:
     """Bank credits parsed into processor, store and batch date, numbered gap-free in raw text order
     (post date, description, amount text; binary order)."""
+    # The scan position is the last sort key: repeated identical lines (indistinguishable in the output) can
+    # then fall into different range partitions, so a large group of copies is not sorted by one task.
     raw_text = raw.select(
         F.col("post_date").cast("string").alias("_raw_post"), F.col("description").cast("string").alias("_raw_desc"),
-        F.col("amount").cast("string").alias("_raw_amount"), F.col("type").cast("string").alias("_raw_type"))
-    numbered = sequence_rows(raw_text, ["_raw_post", "_raw_desc", "_raw_amount", "_raw_type"], "bank_line_id")
+        F.col("amount").cast("string").alias("_raw_amount"), F.col("type").cast("string").alias("_raw_type"),
+        F.monotonically_increasing_id().alias("_scan_pos"))
+    numbered = sequence_rows(raw_text, ["_raw_post", "_raw_desc", "_raw_amount", "_raw_type", "_scan_pos"],
+                             "bank_line_id")
     return parse_bank_lines(numbered, stores).select(
         "bank_line_id", "post_date", "description", "amount", "processor", "batch_date", "store_id")
 
