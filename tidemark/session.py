@@ -42,12 +42,15 @@ def build_session(master: str | None = None, app_name: str = "tidemark", shuffle
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only when the session names none (a local run or a test)
-    is a private folder created and registered as the checkpoint directory.
+    It is the session's ``spark.checkpoint.dir``. Only a local session (a laptop run or a test) that names
+    none gets a private folder of its own; on a cluster every executor must see the folder, so an unset
+    setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="tidemark-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
