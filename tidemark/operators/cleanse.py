@@ -9,30 +9,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import col_
+from tidemark.operators.match import bounded_broadcast
 
 
 def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag_col: str = "is_copy") -> DataFrame:
     """Flag every copy of a key except one (NULLs in the key group together); copies are kept, not dropped.
 
-    The surviving copy is the first by ``order`` (ascending, NULLs last), ties broken by a per-row id. It is
-    found with an aggregate, which combines per task before the shuffle, and joined back on the key, so a
-    key with a huge number of copies is never sorted in a single task: adaptive execution splits the hot
-    key's side of the join. The row id comes straight from the scan, so every recomputation of a task
-    assigns the same ids.
+    The surviving copy is the first by ``order`` (ascending, NULLs last), ties broken by a per-row id. A
+    combining aggregate finds, for every key that occurs more than once, its first copy; only those keys
+    are joined back, so the join side is usually small enough to broadcast (its size is checked) and the
+    full table is not shuffled at all. A key with a huge number of copies costs one row per task in the
+    aggregate. Larger repeated-key sets fall back to a shuffle join, where adaptive execution splits a hot
+    key. The row id comes straight from the scan, so every recomputation of a task assigns the same ids.
     """
     parts = []
     for c in order:
         parts += [F.col(c).isNull(), F.col(c)]
     ided = df.withColumn("_row_id", F.monotonically_increasing_id())
     ided = ided.withColumn("_copy_rank", F.struct(*parts, F.col("_row_id")))
-    firsts = ided.groupBy(*[F.col(k).alias(f"_dk{i}") for i, k in enumerate(keys)]).agg(
-        F.min("_copy_rank").alias("_survivor"))
+    repeated = (ided.groupBy(*[F.col(k).alias(f"_dk{i}") for i, k in enumerate(keys)])
+                .agg(F.min("_copy_rank").alias("_survivor"), F.count(F.lit(1)).alias("_copies"))
+                .filter(F.col("_copies") > 1).drop("_copies"))
     cond = None
     for i, k in enumerate(keys):
         c = F.col(k).eqNullSafe(F.col(f"_dk{i}"))
         cond = c if cond is None else cond & c
-    joined = ided.join(firsts, cond, "left")
-    return (joined.withColumn(flag_col, F.col("_copy_rank") != F.col("_survivor"))
+    joined = ided.join(bounded_broadcast(repeated), cond, "left")
+    flag = F.coalesce(F.col("_copy_rank") != F.col("_survivor"), F.lit(False))
+    return (joined.withColumn(flag_col, flag)
             .drop("_row_id", "_copy_rank", "_survivor", *[f"_dk{i}" for i in range(len(keys))]))
 
 
