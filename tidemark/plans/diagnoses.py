@@ -14,8 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import is_quiet_month, iso_date, month_start, season_start_year, sunday_week, \
-    try_iso_date
+from tidemark.functions.dates import is_quiet_month, month_start, season_start_year, sunday_week, try_iso_date
 from tidemark.functions.text import blank_to_null, upper_trim
 from tidemark.operators import checks as ck
 from tidemark.operators.cleanse import band, classify, flag_duplicates, repair_codes

@@ -579,12 +579,17 @@ class ReconciliationModels:
         card = materialize(self.card_vs_bank)
         cash = materialize(self.cash_vs_bank)
         self.__dict__.update(sales_vs_ledger=sales, card_vs_bank=card, cash_vs_bank=cash)
-        parts = [sales_exceptions(sales), card_exceptions(card), cash_exceptions(cash)]
+        return materialize(self.build_ledger())
+
+    def build_ledger(self) -> DataFrame:
+        """The exception ledger over the current reconciliation marts (without writing anything)."""
+        parts = [sales_exceptions(self.sales_vs_ledger), card_exceptions(self.card_vs_bank),
+                 cash_exceptions(self.cash_vs_bank)]
         if self.parts_vs_inventory is not None:
             parts.append(system_exceptions(parts_exceptions(self.parts_vs_inventory), CHECK_PARTS))
         if self.product_master is not None:
             parts.append(system_exceptions(master_exceptions(self.product_master), CHECK_MASTER))
-        return materialize(build_exception_ledger(parts, self.stores))
+        return build_exception_ledger(parts, self.stores)
 
     @cached_property
     def check_summary(self) -> DataFrame:
@@ -754,32 +759,48 @@ def _violation_count(name: str, violations: DataFrame) -> DataFrame:
         F.lit(name).alias("check_name"), "violations")
 
 
-def reconciliation_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def reconciliation_build(spark: SparkSession, tables_dir: str, root: str | None = None,
+                         systems: dict[str, DataFrame] | None = None) -> DataFrame:
     """The whole store-to-bank job: stage, reconcile, build the ledger and summaries, test, publish.
 
-    Staged tables are written once and every mart reads the written copies. Returns the exception ledger
-    of this run whether or not it was published."""
-    m = ReconciliationModels(spark, tables_dir)
+    Every staged table and mart is written once into the run folder and the next step reads the written
+    copy. ``systems`` adds the store's other extracts (see ``ReconciliationModels``). Returns the exception
+    ledger of this run whether or not it was published."""
+    m = ReconciliationModels(spark, tables_dir, systems)
     run = warehouse.new_run(spark, "reconciliation", root)
-    stores = m.stores
-    pos = warehouse.save_table(m.pos, run, "stg_pos_lines", partition_by=["business_date"])
-    journal = warehouse.save_table(m.journal, run, "stg_gl_journal")
-    bank = warehouse.save_table(m.bank, run, "stg_bank_transactions")
-    warehouse.save_table(build_dim_store(stores), run, "dim_store")
-    pos_daily = warehouse.save_table(build_pos_daily(pos), run, "pos_daily_totals")
-    daily = warehouse.save_table(build_daily_sales(pos_daily), run, "daily_department_sales")
-    sales = warehouse.save_table(build_sales_vs_ledger(daily, journal), run, "recon_sales_vs_ledger")
-    card = warehouse.save_table(build_card_vs_bank(pos_daily, bank, stores, processors_table(spark)), run,
-                                "recon_card_vs_bank")
-    cash = warehouse.save_table(build_cash_vs_bank(pos_daily, bank, stores), run, "recon_cash_vs_bank")
-    ledger = warehouse.save_table(build_exception_ledger(
-        [sales_exceptions(sales), card_exceptions(card), cash_exceptions(cash)], stores), run, "exception_ledger")
-    summary = warehouse.save_table(build_check_summary([(CHECK_SALES, sales), (CHECK_CARD, card),
-                                                        (CHECK_CASH, cash)], ledger), run, "check_summary")
-    scorecard = warehouse.save_table(build_weekly_scorecard(daily, ledger), run, "weekly_scorecard")
-    results = ck.run_suite(suite(stores, bank, daily, sales, card, cash, summary, scorecard, ledger))
-    results = (results.unionByName(_violation_count("sales_control_totals", control_totals(pos, daily)))
-               .unionByName(_violation_count("deposits_identified", unidentified_deposits(bank)))
+
+    def keep(prop: str, name: str, partition_by: list[str] | None = None) -> DataFrame | None:
+        value = getattr(m, prop)
+        if value is None:
+            return None
+        saved = warehouse.save_table(value, run, name, partition_by)
+        m.__dict__[prop] = saved
+        return saved
+
+    keep("pos", "stg_pos_lines")
+    keep("journal", "stg_gl_journal")
+    keep("bank", "stg_bank_transactions")
+    warehouse.save_table(build_dim_store(m.stores), run, "dim_store")
+    for prop, name in (("products", "stg_products"), ("price_book", "stg_price_book"),
+                       ("cafe_sales", "stg_cafe_sales"), ("cafe_tenders", "stg_cafe_tenders"),
+                       ("auto_lines", "stg_auto_lines"), ("movements", "stg_inventory_movements")):
+        keep(prop, name)
+    keep("pos_daily", "pos_daily_totals")
+    keep("daily", "daily_department_sales")
+    keep("sales_vs_ledger", "recon_sales_vs_ledger")
+    keep("card_vs_bank", "recon_card_vs_bank")
+    keep("cash_vs_bank", "recon_cash_vs_bank")
+    keep("parts_vs_inventory", "recon_auto_parts_vs_inventory")
+    keep("product_master", "recon_product_master")
+    ledger = warehouse.save_table(m.build_ledger(), run, "exception_ledger")
+    m.__dict__["ledger"] = ledger
+    summary = keep("check_summary", "check_summary")
+    scorecard = keep("scorecard", "weekly_scorecard")
+    results = ck.run_suite(suite(m.stores, m.bank, m.daily, m.sales_vs_ledger, m.card_vs_bank, m.cash_vs_bank,
+                                 summary, scorecard, ledger))
+    totals = control_totals(m.pos, m.daily, cafe_sales=m.cafe_sales, auto_lines=m.auto_lines)
+    results = (results.unionByName(_violation_count("sales_control_totals", totals))
+               .unionByName(_violation_count("deposits_identified", unidentified_deposits(m.bank)))
                .unionByName(_violation_count("exception_amounts_valid", invalid_exception_amounts(ledger))))
     warehouse.audit_and_publish(spark, "reconciliation", run, results, root)
     return ledger
