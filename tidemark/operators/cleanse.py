@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import col_
 from tidemark.operators.match import bounded_broadcast
+from tidemark.sources.warehouse import materialize
 
 
 def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag_col: str = "is_copy") -> DataFrame:
@@ -34,7 +35,9 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str], fl
     for i, k in enumerate(keys):
         c = F.col(k).eqNullSafe(F.col(f"_dk{i}"))
         cond = c if cond is None else cond & c
-    joined = ided.join(bounded_broadcast(repeated), cond, "left")
+    # Written once to the work folder: the size check then reads file metadata instead of recomputing the
+    # aggregate, and the join scans the small written copy.
+    joined = ided.join(bounded_broadcast(materialize(repeated)), cond, "left")
     flag = F.coalesce(F.col("_copy_rank") != F.col("_survivor"), F.lit(False))
     return (joined.withColumn(flag_col, flag)
             .drop("_row_id", "_copy_rank", "_survivor", *[f"_dk{i}" for i in range(len(keys))]))
