@@ -30,7 +30,7 @@ def test_publish_only_clean_runs(spark, small_dir):
     assert summary.count() == attendance.student_attendance_summary(spark, small_dir).count()
     first = warehouse.current_run(spark, "attendance", root)
     assert first is not None
-    assert spark.read.parquet(f"{first}/_checks").filter("violations > 0").count() == 0
+    assert spark.read.parquet(f"{first}/check_results").filter("violations > 0").count() == 0
 
     # A school listed twice (made up for the test) breaks the school_code uniqueness test.
     dirty = _copy(small_dir, ATTENDANCE)

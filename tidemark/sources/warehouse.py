@@ -71,7 +71,7 @@ def current_run(spark: SparkSession, project: str, root: str | None = None) -> s
 def audit_and_publish(spark: SparkSession, project: str, run_dir: str, results: DataFrame,
                       root: str | None = None) -> tuple[bool, list[tuple[str, int]], DataFrame]:
     """Save the check results beside the marts and publish only when every check has zero violations."""
-    saved = save_table(results, run_dir, "_checks")
+    saved = save_table(results, run_dir, "check_results")
     bad = [(r["check_name"], r["violations"]) for r in saved.filter(F.col("violations") > 0).collect()]
     if not bad:
         publish(spark, project, run_dir, root)
