@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from tidemark.plans import attendance, diagnoses, reconciliation
+from tidemark.plans import attendance, diagnoses, reconciliation, reports
 from tidemark.plans.reference_sql import all_sql
 from tests.compare import assert_same
 
-MODULES = (attendance, diagnoses, reconciliation)
+MODULES = (attendance, diagnoses, reconciliation, reports)
 
 
 def query_function(name):
