@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidemark.llm.storage import parts_for
 
 SLOTS = 128
-_PART_BYTES = 16 << 20
-_EMPTY = "0000"
+PART_BYTES = 4 << 20  # text whose terms one task counts in memory
 
 
 def _uniform(term: Column, number: int) -> Column:
@@ -28,45 +27,45 @@ def _words(text: Column, least: int) -> Column:
         F.concat(F.array(F.array_join(found, " ")), F.array_repeat(F.lit(""), least - 1)))
 
 
-def fingerprint_texts(docs: DataFrame, key: str, texts: list[str], words: int = 5) -> DataFrame:
+def fingerprint_texts(docs: DataFrame, key: str, texts: list[str], words: int = 5, partitioned: bool = False) -> DataFrame:
     """Column ``key`` and, for each column of ``texts``, its fingerprint under the same name; one row per input row.
 
     Every term draws one weighted sample from its own random numbers, two of them gamma-distributed, and competes
-    for the slot that its hash names. So the work doesn't grow with the number of slots. A fingerprint has four hex
-    digits for each of 128 slots, zeros where no term fell. Equal texts have equal fingerprints; a null text counts
-    as empty, and empty texts are alike. Repeated and null keys are kept apart by row. Further columns are ignored.
+    for the slot that its hash names. So the work doesn't grow with the number of slots. A fingerprint lists the
+    filled slots, each with the name of its winner, in hex digits. Equal texts have equal fingerprints; a null text
+    counts as empty, and empty texts are alike. Repeated and null keys are kept apart by row. Further columns are
+    ignored. ``partitioned`` says that the rows are already dealt out by ``key``, as after a join on it.
     """
     row = docs.select(F.col(key).alias("key"), *[F.coalesce(F.col(c), F.lit("")).alias(f"text{i}") for i, c in enumerate(texts)])
+    if not partitioned:
+        row = row.repartition(len(texts) * parts_for(row, "text0", PART_BYTES), "key")
     # From here on all rows of a document stay in one task: nothing below moves data again.
-    row = row.repartition(len(texts) * parts_for(row, "text0", _PART_BYTES), "key").withColumn("row", F.monotonically_increasing_id())
-    sides = row.select("key", "row", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("side"), _words(F.col(f"text{i}"), words).alias("words")) for i in range(len(texts))])).alias("one"))
+    row = row.withColumn("row", F.monotonically_increasing_id() * len(texts))
+    sides = row.select("key", F.explode(F.array(*[F.struct((F.col("row") + i).alias("row"), _words(F.col(f"text{i}"), words).alias("words"))
+                                                  for i in range(len(texts))])).alias("one"))
     count = F.size("one.words") - (words - 1)
-    runs = sides.select("key", "row", "one.side", F.inline(F.arrays_zip(
-        *[F.slice("one.words", F.lit(i + 1), count).alias(f"w{i}") for i in range(words)])).alias(*[f"w{i}" for i in range(words)]))
-    terms = runs.groupBy("key", "row", "side", F.xxhash64(*[f"w{i}" for i in range(words)]).alias("term")).agg(F.count("*").alias("weight"))
+    names = [f"w{i}" for i in range(words)]
+    runs = sides.select("key", "one.row", F.inline(F.arrays_zip(
+        *[F.slice("one.words", F.lit(i + 1), count).alias(name) for i, name in enumerate(names)])).alias(*names))
+    terms = runs.groupBy("key", "row", F.xxhash64(*names).alias("term")).agg(F.count("*").alias("weight"))
     r = -F.log(_uniform(F.col("term"), 1) * _uniform(F.col("term"), 2))
     c = -F.log(_uniform(F.col("term"), 3) * _uniform(F.col("term"), 4))
-    b = _uniform(F.col("term"), 5)
-    drawn = terms.select("key", "row", "side", "term", r.alias("r"), c.alias("c"), b.alias("b"),
-                         F.log("weight").alias("log_weight")).withColumn("level", F.floor(F.col("log_weight") / F.col("r") + F.col("b")))
+    drawn = terms.select("key", "row", "term", r.alias("r"), c.alias("c"), _uniform(F.col("term"), 5).alias("b"), F.log("weight").alias("log_weight"))
+    drawn = drawn.withColumn("level", F.floor(F.col("log_weight") / F.col("r") + F.col("b")))
     rank = F.log("c") - F.col("r") * (F.col("level") - F.col("b") + 1)
     # One number holds the rank above and the sample's name below, so that its minimum is the winner.
-    name = F.pmod(F.xxhash64("term", "level"), F.lit(0xFFFF)) + 1
+    name = F.pmod(F.xxhash64("term", "level"), F.lit(1 << 16))
     packed = F.shiftleft(F.floor((F.greatest(rank, F.lit(-1000.0)) + 1000) * float(1 << 34)).cast("long"), 16).bitwiseOR(name)
-    best = drawn.groupBy("key", "row", "side", F.pmod(F.xxhash64(F.lit(6), "term"), F.lit(SLOTS)).alias("slot")).agg(F.min(packed).alias("best"))
-    filled = best.groupBy("key", "row", "side").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.col("slot").cast("int").alias("slot"), F.lpad(F.hex(F.col("best").bitwiseAND(F.lit(0xFFFF))), 4, "0").alias("name")))).alias("slots"))
-    print_of = F.lower(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.coalesce(F.col("slots")[i], F.lit(_EMPTY))), ""))
-    both = filled.select("key", "row", "side", print_of.alias("print")).groupBy("key", "row").agg(
-        *[F.max(F.when(F.col("side") == i, F.col("print"))).alias(c) for i, c in enumerate(texts)])
-    return both.select(F.col("key").alias(key), *texts)
+    best = drawn.groupBy("key", "row", F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.min(packed).alias("best"))
+    filled = F.lower(F.lpad(F.hex(F.col("slot") * (1 << 16) + F.col("best").bitwiseAND(F.lit((1 << 16) - 1))), 6, "0"))
+    side = F.pmod("row", F.lit(len(texts)))
+    return best.groupBy("key", F.floor(F.col("row") / len(texts)).alias("row")).agg(
+        *[F.array_join(F.sort_array(F.collect_list(F.when(side == i, filled))), " ").alias(c) for i, c in enumerate(texts)]
+    ).select(F.col("key").alias(key), *texts)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """Estimated similarity of two fingerprints: agreeing slots among those that either fills; 0 to 1."""
-    one, other = (F.col(x) if isinstance(x, str) else x for x in (one, other))
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.struct(
-        F.substring(one, 4 * i + 1, F.lit(4)).alias("a"), F.substring(other, 4 * i + 1, F.lit(4)).alias("b")))
-    filled = F.filter(pairs, lambda p: (p["a"] != _EMPTY) | (p["b"] != _EMPTY))
-    return F.size(F.filter(filled, lambda p: p["a"] == p["b"])) / F.size(filled)
+    one, other = F.split(one, " "), F.split(other, " ")
+    either = F.array_distinct(F.transform(F.concat(one, other), lambda x: F.substring(x, 1, 2)))
+    return F.size(F.array_intersect(one, other)) / F.size(either)
