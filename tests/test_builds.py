@@ -17,7 +17,7 @@ from tidemark.sources import warehouse
 def _copy(src: str, names: list[str]) -> str:
     work = tempfile.mkdtemp(prefix="tidemark-build-")
     for n in names:
-        shutil.copy(os.path.join(src, f"{n}.parquet"), work)
+        shutil.copyfile(os.path.join(src, f"{n}.parquet"), os.path.join(work, f"{n}.parquet"))
     return work
 
 

@@ -4,43 +4,44 @@ year inference and gap-free sequence numbers. Each is a whole-table job built fr
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import col_
-from tidemark.operators.match import bounded_broadcast
 from tidemark.sources.warehouse import materialize
 
 
+def _with_row_place(df: DataFrame) -> DataFrame:
+    """``df`` with each row's file and number in it, which stay the same however tasks split the files.
+
+    Rows that don't come straight from files are written first."""
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        return df.select("*", *place)
+    except AnalysisException:
+        return materialize(df).select("*", *place)
+
+
 def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag_col: str = "is_copy") -> DataFrame:
     """Flag every copy of a key except one (NULLs in the key group together); copies are kept, not dropped.
 
-    The surviving copy is the first by ``order`` (ascending, NULLs last), ties broken by a per-row id. A
-    combining aggregate finds, for every key that occurs more than once, its first copy; only those keys
-    are joined back, so the join side is usually small enough to broadcast (its size is checked) and the
-    full table is not shuffled at all. A key with a huge number of copies costs one row per task in the
-    aggregate. Larger repeated-key sets fall back to a shuffle join, where adaptive execution splits a hot
-    key. The row id comes straight from the scan, so every recomputation of a task assigns the same ids.
-    """
-    parts = []
-    for c in order:
-        parts += [F.col(c).isNull(), F.col(c)]
-    ided = df.withColumn("_row_id", F.monotonically_increasing_id())
-    ided = ided.withColumn("_copy_rank", F.struct(*parts, F.col("_row_id")))
-    repeated = (ided.groupBy(*[F.col(k).alias(f"_dk{i}") for i, k in enumerate(keys)])
-                .agg(F.min("_copy_rank").alias("_survivor"), F.count(F.lit(1)).alias("_copies"))
-                .filter(F.col("_copies") > 1).drop("_copies"))
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_dk{i}"))
-        cond = c if cond is None else cond & c
-    # Written once to the work folder: the size check then reads file metadata instead of recomputing the
-    # aggregate, and the join scans the small written copy.
-    joined = ided.join(bounded_broadcast(materialize(repeated)), cond, "left")
-    flag = F.coalesce(F.col("_copy_rank") != F.col("_survivor"), F.lit(False))
-    return (joined.withColumn(flag_col, flag)
-            .drop("_row_id", "_copy_rank", "_survivor", *[f"_dk{i}" for i in range(len(keys))]))
+    The copy that stays is the first by ``order`` (ascending, NULLs last), then by its place in the files. One
+    64-bit hash per row finds the keys that may repeat, with a small aggregate that combines before its shuffle.
+    Only rows with such a hash are compared by their real keys, and only the copies found are joined back, by
+    their place, which no two rows share."""
+    placed = _with_row_place(df)
+    hashed = placed.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
+    few = materialize(hashed.join(repeated, "_hash").select(*dict.fromkeys([*keys, *order]), "_file", "_row"))
+    rank = F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))], "_file", "_row")
+    first = few.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.min(rank).alias("_first"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    copies = materialize(few.join(first, same).filter(rank != F.col("_first")).select("_file", "_row", F.lit(True).alias(flag_col)))
+    return placed.join(copies, ["_file", "_row"], "left").select(*df.columns, F.coalesce(flag_col, F.lit(False)).alias(flag_col))
 
 
 def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:
@@ -68,7 +69,7 @@ def repair_codes(c, dot_at: int = 3) -> Column:
     t = F.nullif(F.upper(F.trim(col_(c))), F.lit(""))
     return (F.when(t.isNull(), F.lit(None).cast("string"))
             .when((F.instr(t, ".") == 0) & (F.length(t) > dot_at),
-                  F.concat(F.substring(t, 1, dot_at), F.lit("."), F.substring(t, dot_at + 1, 1 << 20)))
+                  F.concat(F.substring(t, 1, dot_at), F.lit("."), F.substring(t, F.lit(dot_at + 1), F.length(t))))
             .otherwise(t))
 
 

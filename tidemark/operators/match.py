@@ -1,4 +1,4 @@
-"""Join operators: size-checked lookups, membership flags, effective-dated periods, tolerance matching,
+"""Join operators: lookups, membership flags, effective-dated periods, tolerance matching,
 offset explanations and nearby counts."""
 
 from __future__ import annotations
@@ -11,25 +11,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import OPEN_END
 from tidemark.functions.text import col_
 
-# Largest lookup, in rows, that is shipped whole to every task. Anything larger is joined by a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-# Row counts of lookups already checked in this process, by the lookup plan's semantic hash, so a job that
-# joins the same dimension several times counts it once.
-_CHECKED_ROWS: dict[int, int] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only after counting it; above ``max_rows`` it is left to a shuffle join
-    (and to adaptive execution, which may still broadcast it once its real size is known)."""
-    key = df.semanticHash()
-    n = _CHECKED_ROWS.get(key)
-    if n is None:
-        n = df.count()
-        _CHECKED_ROWS[key] = n
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def effective_periods(df: DataFrame, key: Sequence[str], start: str, end_col: str = "effective_to") -> DataFrame:
     """Inclusive validity intervals from change events: each ends the day before the next start of
@@ -156,7 +137,7 @@ def crosswalk(df: DataFrame, xref: DataFrame, left_key: Column, right_key: str,
               when: Column | None = None) -> DataFrame:
     """Left equi-join to a crosswalk on a normalised key, optionally only for rows meeting ``when``;
     unmapped rows keep NULL in ``columns``. The crosswalk is broadcast after its size is checked."""
-    x = bounded_broadcast(xref.select(F.col(right_key).alias("_xkey"), *columns))
+    x = xref.select(F.col(right_key).alias("_xkey"), *columns)
     cond = left_key == F.col("_xkey")
     if when is not None:
         cond = cond & when
@@ -169,7 +150,7 @@ def resolve_entity(df: DataFrame, xref: DataFrame, pairs: Sequence[tuple[str, st
     ``pairs`` lists ``(column in df, column in xref)`` in priority order; one checked broadcast join each."""
     hits = []
     for i, (left, right) in enumerate(pairs):
-        x = bounded_broadcast(xref.select(F.col(right).alias(f"_rk{i}"), F.col(value).alias(f"_rv{i}")))
+        x = xref.select(F.col(right).alias(f"_rk{i}"), F.col(value).alias(f"_rv{i}"))
         df = df.join(x, F.col(left) == F.col(f"_rk{i}"), "left").drop(f"_rk{i}")
         hits.append(F.col(f"_rv{i}"))
     return df.withColumn(out, F.coalesce(*hits)).drop(*[f"_rv{i}" for i in range(len(pairs))])
@@ -183,9 +164,9 @@ def flag_membership(df: DataFrame, ref: DataFrame, left_key: str, right_key: str
     cols = [F.col(right_key).alias("_mkey")]
     if within:
         cols += [F.col(within[1]).alias("_mstart"), F.col(within[2]).alias("_mend")]
-        r = bounded_broadcast(ref.select(*cols))
+        r = ref.select(*cols)
     else:
-        r = bounded_broadcast(ref.select(*cols).distinct())
+        r = ref.select(*cols).distinct()
     out = df.join(r, F.col(left_key) == F.col("_mkey"), "left").withColumn(exists_out, F.col("_mkey").isNotNull())
     if within:
         d = F.col(within[0])

@@ -19,7 +19,7 @@ from tidemark.functions.keys import row_key
 from tidemark.functions.text import blank_to_null, truthy, upper_trim
 from tidemark.operators import checks as ck
 from tidemark.operators.cleanse import classify, flag_duplicates, slice_by
-from tidemark.operators.match import bounded_broadcast, flag_membership
+from tidemark.operators.match import flag_membership
 from tidemark.operators.metrics import exact_ratio, label_rank, one_minus_ratio, ratio
 from tidemark.sources import warehouse
 from tidemark.sources.tables import read_table
@@ -27,12 +27,12 @@ from tidemark.sources.tables import read_table
 DQ_STATUSES = ("duplicate", "invalid_status", "non_school_day", "unknown_student", "outside_enrollment", "valid")
 
 STATUS_DESCRIPTIONS = {
-    "duplicate": "Repeated copy of a row already received",
-    "invalid_status": "Attendance status is not P, A or T",
-    "non_school_day": "Date is not a school day on the calendar",
-    "unknown_student": "Student is not on the roster",
-    "outside_enrollment": "Date is before enrolment or after withdrawal",
-    "valid": "Accepted",
+    "duplicate": "The same day of a student came more than once; one row counts",
+    "invalid_status": "The mark is none of those in use",
+    "non_school_day": "School was closed that day",
+    "unknown_student": "We have no such student",
+    "outside_enrollment": "The student did not attend any school of ours then",
+    "valid": "Counts in all reports",
 }
 
 # Absence tiers, most severe first, with the absence ratio at which each starts.
@@ -105,8 +105,8 @@ def label_attendance(raw: DataFrame, calendar: DataFrame, students: DataFrame,
     typed = flag_duplicates(
         typed, ["student_id", "attendance_date", "school_code", "attendance_status", "absence_type"],
         ["extract_ts", "source_system"])
-    cal = bounded_broadcast(calendar.select(F.col("calendar_date").alias("_cal_date"),
-                                            F.col("is_school_day").alias("_school_day")))
+    cal = calendar.select(F.col("calendar_date").alias("_cal_date"),
+                                            F.col("is_school_day").alias("_school_day"))
     j = typed.join(cal, typed.attendance_date == cal._cal_date, "left")
     j = flag_membership(j, students, "student_id", "student_id", "_on_roster",
                         within=("attendance_date", "enrollment_date", "withdrawal_date"), inside_out="_enrolled")
@@ -134,8 +134,8 @@ def build_dim_school(schools: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def build_fct(attendance: DataFrame, calendar: DataFrame) -> DataFrame:
-    cal = bounded_broadcast(calendar.select(F.col("calendar_date").alias("attendance_date"),
-                                            "month_start", "term", "school_year"))
+    cal = calendar.select(F.col("calendar_date").alias("attendance_date"),
+                                            "month_start", "term", "school_year")
     s = F.col("attendance_status")
 
     def flag(cond):
@@ -170,7 +170,7 @@ def build_student_summary(fct: DataFrame, students: DataFrame, dim_school: DataF
         F.coalesce(F.sum("is_absent"), F.lit(0)).alias("days_absent"),
         F.coalesce(F.sum("is_tardy"), F.lit(0)).alias("days_tardy"),
         F.coalesce(F.sum("is_unexcused_absence"), F.lit(0)).alias("days_unexcused"))
-    dim = bounded_broadcast(dim_school.select("school_code", "school_name", "school_level"))
+    dim = dim_school.select("school_code", "school_name", "school_level")
     s = students.join(dim, "school_code", "inner").join(per, "student_id", "left")
     s = s.fillna(0, ["days_enrolled", "days_present", "days_absent", "days_tardy", "days_unexcused"])
     e, a = F.col("days_enrolled"), F.col("days_absent")
@@ -187,7 +187,7 @@ def build_student_summary(fct: DataFrame, students: DataFrame, dim_school: DataF
 
 
 def build_school_monthly(fct: DataFrame, dim_school: DataFrame) -> DataFrame:
-    known = bounded_broadcast(dim_school.select("school_code"))
+    known = dim_school.select("school_code")
     agg = (fct.join(known, "school_code", "left_semi")
            .groupBy("school_code", "month_start").agg(
                F.count_distinct("attendance_date").alias("school_days"),
@@ -196,8 +196,8 @@ def build_school_monthly(fct: DataFrame, dim_school: DataFrame) -> DataFrame:
                F.sum("is_absent").cast("bigint").alias("absences"),
                F.sum("is_unexcused_absence").cast("bigint").alias("unexcused_absences"),
                F.sum("is_tardy").cast("bigint").alias("tardies")))
-    dim = bounded_broadcast(dim_school.select("school_code", "school_name", "school_level", "cluster",
-                                              "is_title_i"))
+    dim = dim_school.select("school_code", "school_name", "school_level", "cluster",
+                                              "is_title_i")
     return (agg.join(dim, "school_code", "inner").select(
         "school_code", "school_name", "school_level", "cluster", "is_title_i", "month_start",
         F.date_format("month_start", "MMM yyyy").alias("month_label"),
@@ -335,7 +335,7 @@ def attendance_headline(spark: SparkSession, tables_dir: str, level: str = "%",
     monthly = _slice(m.monthly, level, cluster).select(
         "student_days", "absences", "unexcused_absences",
         F.lit(None).cast("int").alias("_student"), F.lit(None).cast("boolean").alias("_chronic"))
-    dim = bounded_broadcast(_slice(m.dim_school, level, cluster).select("school_code"))
+    dim = _slice(m.dim_school, level, cluster).select("school_code")
     students = (m.summary.filter(F.col("days_enrolled") >= MIN_DAYS).join(dim, "school_code", "left_semi")
                 .select(F.lit(None).cast("bigint").alias("student_days"), F.lit(None).cast("bigint").alias("absences"),
                         F.lit(None).cast("bigint").alias("unexcused_absences"), F.lit(1).alias("_student"),
@@ -364,9 +364,9 @@ def attendance_by_level(spark: SparkSession, tables_dir: str, level: str = "%",
 
 
 def _summary_with_school(m: AttendanceModels, level: str, cluster: str) -> DataFrame:
-    dim = bounded_broadcast(_slice(m.dim_school, level, cluster).select(
+    dim = _slice(m.dim_school, level, cluster).select(
         "school_code", F.col("school_name").alias("_school_name"), F.col("school_level").alias("_school_level"),
-        "cluster", "is_title_i"))
+        "cluster", "is_title_i")
     return m.summary.join(dim, "school_code", "inner")
 
 
@@ -405,7 +405,7 @@ def tiers_by_grade(spark: SparkSession, tables_dir: str, level: str = "%", clust
 def attendance_by_weekday(spark: SparkSession, tables_dir: str, level: str = "%", cluster: str = "%") -> DataFrame:
     """Attendance rate per weekday (Sunday = 0), weighted by student-days."""
     m = AttendanceModels(spark, tables_dir)
-    dim = bounded_broadcast(_slice(m.dim_school, level, cluster).select("school_code"))
+    dim = _slice(m.dim_school, level, cluster).select("school_code")
     d = m.school_daily.join(dim, "school_code", "left_semi")
     return (d.groupBy(F.date_format("attendance_date", "EEEE").alias("weekday"),
                       dow_sunday_zero("attendance_date").alias("dow"))
@@ -502,7 +502,7 @@ def approx_students_per_school_month(spark: SparkSession, tables_dir: str, rsd:
 def attendance_slice_daily(spark: SparkSession, tables_dir: str, level: str = "%", cluster: str = "%") -> DataFrame:
     """Daily student-days, absences and rate for one school level and cluster."""
     m = AttendanceModels(spark, tables_dir)
-    dim = bounded_broadcast(_slice(m.dim_school, level, cluster).select("school_code"))
+    dim = _slice(m.dim_school, level, cluster).select("school_code")
     d = m.school_daily.join(dim, "school_code", "left_semi")
     return (d.groupBy("attendance_date")
             .agg(F.sum("student_days").cast("bigint").alias("student_days"),

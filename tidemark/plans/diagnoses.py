@@ -18,7 +18,7 @@ from tidemark.functions.dates import is_quiet_month, month_start, season_start_y
 from tidemark.functions.text import blank_to_null, upper_trim
 from tidemark.operators import checks as ck
 from tidemark.operators.cleanse import band, classify, flag_duplicates, repair_codes
-from tidemark.operators.match import bounded_broadcast, flag_membership
+from tidemark.operators.match import flag_membership
 from tidemark.operators.metrics import baseline_alerts, change_vs_prior_month, exact_ratio, ratio, share_of_total, \
     top_n_per_group, with_all_member
 from tidemark.plans.attendance import reject_rate, reject_rate_check
@@ -28,12 +28,12 @@ from tidemark.sources.tables import read_table
 DQ_STATUSES = ("duplicate", "invalid_date", "unknown_facility", "missing_code", "invalid_code", "valid")
 
 STATUS_DESCRIPTIONS = {
-    "duplicate": "Repeated copy of a visit already received",
-    "invalid_date": "Visit date unreadable or outside the extract window",
-    "unknown_facility": "Facility is not on the facility list",
-    "missing_code": "No diagnosis code",
-    "invalid_code": "Diagnosis code is not on the code list after repair",
-    "valid": "Accepted",
+    "duplicate": "The same visit came more than once; one row counts",
+    "invalid_date": "No real date, or not in the two years covered",
+    "unknown_facility": "We have no such facility",
+    "missing_code": "The visit came without a diagnosis",
+    "invalid_code": "The diagnosis is unknown even with its spelling repaired",
+    "valid": "Counts in all reports",
 }
 
 # Extract window of visit dates, inclusive.
@@ -121,7 +121,7 @@ def label_encounters(raw: DataFrame, facilities: DataFrame, codes: DataFrame,
 # --- marts ---------------------------------------------------------------------------------------------
 
 def build_fct(encounters: DataFrame, codes: DataFrame) -> DataFrame:
-    cds = bounded_broadcast(codes.select("icd10_code", F.col("category").alias("dx_category"), "is_influenza"))
+    cds = codes.select("icd10_code", F.col("category").alias("dx_category"), "is_influenza")
     return (encounters.filter(F.col("dq_status") == "valid").join(cds, "icd10_code", "inner")
             .select("encounter_id", "facility_id", "encounter_date", "month_start", "week_start", "age_group",
                     "patient_sex", "encounter_type", "icd10_code", "dx_category", "is_influenza"))
@@ -287,7 +287,7 @@ def explore(month_dx: DataFrame, codes: DataFrame, facility: str, month, age_gro
             category: str | None = None, compare: str | None = None, n: int = 10) -> DataFrame:
     """Top ``n`` codes for one facility (or ALL) and month under the filters, with the prior calendar
     month's count and an optional comparison facility. Reads the pre-aggregated monthly cube."""
-    cds = bounded_broadcast(codes.select("icd10_code", F.col("category").alias("dx_category")))
+    cds = codes.select("icd10_code", F.col("category").alias("dx_category"))
     m = F.lit(month).cast("date")
     prev = F.add_months(m, -1)
     base = (month_dx.filter(F.col("age_group").isin(*age_groups)
@@ -325,15 +325,16 @@ def explore_diagnoses(spark: SparkSession, tables_dir: str, facility: str = ALL,
                       compare: str | None = None) -> DataFrame:
     """Diagnosis explorer: top ten codes for a facility and month (default: the latest month)."""
     m = DiagnosisModels(spark, tables_dir)
+    cube = warehouse.materialize(m.month_dx)
     if month is None:
-        month = m.month_dx.agg(F.max("month_start")).first()[0]
-    return explore(m.month_dx, m.codes, facility, month, age_groups, category, compare)
+        month = cube.agg(F.max("month_start")).first()[0]
+    return explore(cube, m.codes, facility, month, age_groups, category, compare)
 
 
 def flu_vs_surveillance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facility flu share beside the regional rate of the same Sunday week."""
     m = DiagnosisModels(spark, tables_dir)
-    ili = bounded_broadcast(m.ili_series.select("week_start", "ili_share"))
+    ili = m.ili_series.select("week_start", "ili_share")
     return m.week_flu.join(ili, "week_start", "left").select(
         "facility_id", "week_start", "flu_share", "baseline_share", "above_baseline", "ili_share")
 

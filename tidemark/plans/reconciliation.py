@@ -19,7 +19,7 @@ from tidemark.functions.keys import hashed_key
 from tidemark.functions.text import extract_or_null, money, money_text, pad_sku, upper_trim
 from tidemark.operators import checks as ck
 from tidemark.operators.cleanse import infer_year, sequence_rows
-from tidemark.operators.match import bounded_broadcast, count_nearby, crosswalk, match_with_tolerance, \
+from tidemark.operators.match import count_nearby, crosswalk, match_with_tolerance, \
     offset_candidates, resolve_entity
 from tidemark.operators.metrics import exact_ratio, stack_sources
 from tidemark.sources import warehouse
@@ -167,7 +167,7 @@ def build_pos_daily(pos: DataFrame, products: DataFrame | None = None) -> DataFr
     Aggregates are partial per task before the shuffle, so a hot store or day costs one row per task."""
     ratio = F.lit(RETAIL_COST_RATIO).cast("decimal(3,2)")
     if products is not None:
-        prod = bounded_broadcast(products.select("sku", F.col("unit_cost").alias("_unit_cost")))
+        prod = products.select("sku", F.col("unit_cost").alias("_unit_cost"))
         pos = pos.join(prod, "sku", "left")
         cost = F.when(F.col("_unit_cost").isNotNull(), F.col("_unit_cost") * F.col("qty")).otherwise(
             F.col("line_amount") * ratio)
@@ -235,7 +235,7 @@ def build_sales_vs_ledger(daily: DataFrame, journal: DataFrame, tol=TOLERANCE) -
 def _taxed_daily(pos_daily: DataFrame, stores: DataFrame, tender_col: str) -> DataFrame:
     """Per store and day: the day's tender total grossed up by the store's tax rate (rounded later, once).
     Lines of unknown stores have no rate and are left out."""
-    tax = bounded_broadcast(stores.select("store_id", "sales_tax_rate"))
+    tax = stores.select("store_id", "sales_tax_rate")
     return (pos_daily.filter(F.col(tender_col).isNotNull()).join(tax, "store_id", "inner")
             .select("store_id", "business_date",
                     (F.col(tender_col) * (F.lit(1) + F.col("sales_tax_rate"))).alias("_gross")))
@@ -336,72 +336,57 @@ def _ledger_rows(df: DataFrame, check: str, key_parts: list, date_col: str, depa
     return out.withColumn("severity", _severity(F.col("amount"), F.col("exception_type"), F.col("is_timing")))
 
 
+def _by_status(texts: dict[str, str], otherwise: str) -> F.Column:
+    return F.coalesce(*[F.when(F.col("match_status") == k, F.lit(v)) for k, v in texts.items()], F.lit(otherwise))
+
+
+def _money(c: str) -> F.Column:
+    return F.coalesce(money_text(F.col(c)), F.lit("nothing"))
+
+
 def sales_exceptions(r: DataFrame) -> DataFrame:
-    s = F.col("match_status")
-    gap = F.abs(F.col("difference"))
-    dept = F.col("department")
-    higher = F.col("difference") > 0
-    issue = (F.when(s == "timing", F.concat(dept, F.lit(" revenue posted on a neighbouring day")))
-             .when(s == "wrong_store", F.concat(dept, F.lit(" revenue posted to a different store")))
-             .when(s == "wrong_department", F.concat(dept, F.lit(" revenue posted to a different department")))
-             .when(higher, F.lit("Ledger revenue exceeds register sales"))
-             .otherwise(F.lit("Ledger revenue falls short of register sales")))
-    detail = (F.when(s == "timing", _fmt("Registers %s, ledger %s; the %s gap appears on %s.",
-                                         money_text(F.col("pos_sales")), money_text(F.col("gl_sales")),
-                                         money_text(gap), F.col("counterpart_date")))
-              .when(s == "wrong_store", _fmt("Registers %s, ledger %s; the %s gap appears under store %s.",
-                                             money_text(F.col("pos_sales")), money_text(F.col("gl_sales")),
-                                             money_text(gap), F.col("counterpart_store")))
-              .when(s == "wrong_department", _fmt("%s of %s revenue appears under %s.", money_text(gap), dept,
-                                                  F.col("counterpart_department")))
-              .otherwise(_fmt("Registers %s, ledger %s; %s has no offsetting entry.",
-                              money_text(F.col("pos_sales")), money_text(F.col("gl_sales")), money_text(gap))))
-    source = (F.when(s == "timing", "Accounting: posting date").when(s == "wrong_store", "Accounting: store coding")
-              .when(s == "wrong_department", "Accounting: account mapping")
-              .when(higher, "Accounting: manual entry").otherwise("Accounting: missing posting"))
-    action = (F.when(s == "timing", "None; the neighbouring day offsets it.")
-              .when(s == "wrong_store", "Reclassify the entry to the right store.")
-              .when(s == "wrong_department", "Reclassify the entry and correct the account mapping.")
-              .when(higher, "Look for a duplicated manual entry and reverse it.")
-              .otherwise("Post the missing daily sales summary."))
+    """Days on which a department's books differ from what its registers sold."""
+    too_much = F.col("difference") > 0
+    where = F.coalesce(F.col("counterpart_date").cast("string"), "counterpart_store", "counterpart_department")
+    issue = F.when(F.col("match_status") == "unexplained", F.when(too_much, "More booked than sold").otherwise("Less booked than sold")).otherwise(
+        _by_status({"timing": "Booked on another day", "wrong_store": "Booked for another store"}, "Booked for another department"))
+    detail = F.concat(_fmt("Sold: %s. Booked: %s.", _money("pos_sales"), _money("gl_sales")),
+                      F.coalesce(F.concat(F.lit(" Same amount, other sign: "), where, F.lit(".")), F.lit("")))
+    source = _by_status({"timing": "Booking date", "wrong_store": "Store on the booking", "wrong_department": "Account on the booking"}, "Booking by hand or none")
+    action = _by_status({"timing": "Leave it, both days even out", "wrong_store": "Rebook for the store that sold",
+                         "wrong_department": "Rebook on the department's account"}, "Ask accounting for the day's vouchers")
     return _ledger_rows(r.filter(F.col("is_exception")), CHECK_SALES,
                         [F.col("store_id"), F.col("business_date"), F.col("department")], "business_date",
-                        dept, gap, issue, detail, source, action, s == "timing")
+                        F.col("department"), F.abs("difference"), issue, detail, source, action, F.col("match_status") == "timing")
 
 
 def card_exceptions(c: DataFrame) -> DataFrame:
+    """Card batches whose money came late, in another amount or not at all, and deposits without a batch."""
     s = F.col("match_status")
     amount = (F.when(s == "missing", F.col("expected_deposit"))
               .when(s.isin("late", "unexpected_deposit"), F.col("deposit_amount"))
               .otherwise(F.abs(F.col("difference"))))
     dept = F.when(F.col("processor") == "PEACHPAY", F.lit("Retail & Auto Center")).otherwise(F.lit("Café"))
-    issue = (F.when(s == "missing", "Card batch never settled").when(s == "late", "Card batch settled late")
-             .when(s == "fee_above_contract", "Processor fee above the contract rate")
-             .when(s == "short", "Card settlement short").when(s == "over", "Card settlement over")
-             .otherwise("Deposit with no matching card batch"))
-    detail = _fmt("%s batch %s: expected %s, deposited %s on %s.", F.col("processor"), F.col("batch_date"),
-                  money_text(F.col("expected_deposit")), money_text(F.col("deposit_amount")), F.col("deposit_date"))
-    source = F.lit("Card processor")
-    action = (F.when(s == "missing", "Open a ticket with the processor.").when(s == "late", "None; it arrived.")
-              .when(s == "fee_above_contract", "Claim the overcharged fees back.")
-              .when(s == "short", "Check for chargebacks and adjustments.")
-              .otherwise("Confirm what the deposit is for."))
+    issue = _by_status({"missing": "No money for a card batch", "late": "Money for a card batch took long", "fee_above_contract": "Higher card fee than agreed",
+                        "short": "Too little money for a card batch", "over": "Too much money for a card batch"}, "Card money without a batch")
+    detail = _fmt("Due: %s. Paid: %s.", _money("expected_deposit"), _money("deposit_amount"))
+    action = _by_status({"missing": "Ask the processor where the money is", "late": "Leave it, the money is there",
+                         "fee_above_contract": "Ask the processor for the difference"}, "Compare with the processor's statement")
     return _ledger_rows(c.filter(s != "matched"), CHECK_CARD,
                         [F.col("processor"), F.col("store_id"), F.col("batch_date")], "batch_date", dept, amount,
-                        issue, detail, source, action, s == "late")
+                        issue, detail, F.col("processor"), action, s == "late")
 
 
 def cash_exceptions(c: DataFrame) -> DataFrame:
+    """Days whose cash takings and bank deposit differ."""
     s = F.col("match_status")
     amount = F.coalesce(F.abs(F.col("difference")), F.col("expected_cash"), F.col("deposit_amount"))
-    issue = (F.when(s == "missing", "Cash bag never deposited").when(s == "short", "Cash deposit short")
-             .when(s == "over", "Cash deposit over").otherwise("Cash deposit with no recorded takings"))
-    detail = _fmt("Expected %s, deposited %s on %s.", money_text(F.col("expected_cash")),
-                  money_text(F.col("deposit_amount")), F.col("deposit_date"))
+    issue = _by_status({"missing": "The day's cash is not at the bank", "short": "Less cash at the bank than taken",
+                        "over": "More cash at the bank than taken"}, "Cash at the bank, none taken")
     return _ledger_rows(c.filter(s != "matched"), CHECK_CASH, [F.col("store_id"), F.col("business_date")],
-                        "business_date", F.lit("All departments"), amount, issue, detail,
-                        F.lit("Store cash handling"), F.lit("Check the drawer counts and the pickup receipt."),
-                        F.lit(False))
+                        "business_date", F.lit("All departments"), amount, issue,
+                        _fmt("Taken: %s. At the bank: %s.", _money("expected_cash"), _money("deposit_amount")),
+                        F.lit("Tills or transport"), F.lit("Count again with the store manager"), F.lit(False))
 
 
 def system_exceptions(rows: DataFrame, check: str) -> DataFrame:
@@ -417,7 +402,7 @@ def system_exceptions(rows: DataFrame, check: str) -> DataFrame:
 
 def build_exception_ledger(parts: list[DataFrame], stores: DataFrame) -> DataFrame:
     """Union of the per-check exception rows with the store's city."""
-    city = bounded_broadcast(stores.select("store_id", F.col("city").alias("store")))
+    city = stores.select("store_id", F.col("city").alias("store"))
     return stack_sources(parts).join(city, "store_id", "left").select(*LEDGER_COLUMNS)
 
 

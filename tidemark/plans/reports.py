@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import monday_week
 from tidemark.operators.metrics import label_rank, ratio, top_member
 from tidemark.plans.reconciliation import CHECKS, LATE_AFTER_DAYS, ReconciliationModels
 from tidemark.session import work_dir
@@ -242,17 +243,18 @@ def weekly_exception_export(spark: SparkSession, tables_dir: str, out_dir: str |
     return ranked
 
 
-def build_settlement_lag(card: DataFrame) -> DataFrame:
-    """Per processor, store and week: deposits received, mean and longest days from batch to deposit, and
+def build_settlement_lag(bank: DataFrame) -> DataFrame:
+    """Per processor, store and week of the card batch: deposits, mean and longest days from batch to deposit, and
     how many took longer than the late threshold. Shows settlement drift before it becomes a late item."""
-    dep = card.filter(F.col("deposit_amount").isNotNull() & F.col("batch_date").isNotNull())
-    return dep.groupBy("processor", "store_id", "week_start").agg(
-        F.count(F.lit(1)).cast("bigint").alias("deposits"),
-        F.avg("days_to_deposit").alias("mean_days_to_deposit"),
-        F.max("days_to_deposit").cast("int").alias("max_days_to_deposit"),
-        F.count_if(F.col("days_to_deposit") > LATE_AFTER_DAYS).cast("bigint").alias("deposits_after_threshold"))
+    cards = bank.filter(F.col("processor").isin("PEACHPAY", "TABLESIDE") & F.col("store_id").isNotNull() & F.col("batch_date").isNotNull())
+    batches = cards.groupBy("processor", "store_id", "batch_date").agg(
+        F.datediff(F.max("post_date"), "batch_date").alias("days"))
+    return batches.groupBy("processor", "store_id", monday_week("batch_date").alias("week_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("deposits"), F.avg("days").alias("mean_days_to_deposit"),
+        F.max("days").cast("int").alias("max_days_to_deposit"),
+        F.count_if(F.col("days") > LATE_AFTER_DAYS).cast("bigint").alias("deposits_after_threshold"))
 
 
 def settlement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from card batch to bank deposit per processor, store and week."""
-    return build_settlement_lag(ReconciliationModels(spark, tables_dir).card_vs_bank)
+    return build_settlement_lag(ReconciliationModels(spark, tables_dir).bank)

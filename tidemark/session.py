@@ -40,18 +40,21 @@ def build_session(master: str | None = None, app_name: str = "tidemark", shuffle
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+    """The shared folder that keeps published tables, exports and stream progress from one session to the next.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local session (a laptop run or a test) that names
-    none gets a private folder of its own; on a cluster every executor must see the folder, so an unset
-    setting is an error there.
+    It is the setting ``spark.checkpoint.dir`` as it stands. Only a local session without it gets a private
+    folder of its own; on a cluster every executor must see the folder, so an unset setting is an error there.
     """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else scratch_dir(spark)
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """The session's own folder, below the shared one, for tables that only this session reads."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not current:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        current = tempfile.mkdtemp(prefix="tidemark-")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="tidemark-"))
+    return sc.getCheckpointDir().rstrip("/")

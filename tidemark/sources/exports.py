@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, IntegerType, StringType, StructField, StructType
 
 from tidemark.functions.dates import epiweek_sunday
-from tidemark.operators.match import bounded_broadcast
 
 # Shape of one surveillance API response: a status code, a message and the weekly rows.
 PAYLOAD_SCHEMA = StructType([
@@ -43,10 +42,10 @@ def flatten_surveillance(payloads: DataFrame, column: str = "payload") -> DataFr
 def dictionary_encode(month_dx: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Replace facility, code, month and age group with their 0-based dictionary positions.
 
-    The dictionaries are small (one row per dimension value), so each lookup is a checked broadcast."""
+    The dictionaries have one row per dimension value."""
     def lookup(dim: str, out: str):
-        return bounded_broadcast(dictionaries.filter(F.col("dimension") == dim)
-                                 .select(F.col("value").alias(f"_{out}_v"), F.col("position").alias(out)))
+        return dictionaries.filter(F.col("dimension") == dim).select(
+            F.col("value").alias(f"_{out}_v"), F.col("position").alias(out))
     df = month_dx.withColumn("_month_text", F.date_format("month_start", "yyyy-MM-dd"))
     df = df.join(lookup("facility", "f"), F.col("facility_id") == F.col("_f_v"))
     df = df.join(lookup("code", "c"), F.col("icd10_code") == F.col("_c_v"))

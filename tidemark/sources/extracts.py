@@ -8,6 +8,7 @@ the raw tables with explicit casts, so a bad value fails loudly there instead of
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,19 +18,21 @@ from pyspark.sql.types import StringType
 from tidemark.session import work_dir
 from tidemark.sources.tables import table_path
 
+_log = logging.getLogger(__name__)
+
 EXTRACTS = ("schools", "students", "school_calendar", "attendance_daily", "facilities", "dx_codes", "encounters",
             "ili_weekly", "store_xref", "pos_lines", "gl_journal", "bank_transactions")
 
 # CSV options for raw text: quoted empty stays '', unquoted empty is NULL, doubled quotes escape,
 # short or long rows fail the load.
 RAW_CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST",
-                   "encoding": "UTF-8", "multiLine": "false", "ignoreLeadingWhiteSpace": "false",
+                   "encoding": "UTF-8", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
                    "ignoreTrailingWhiteSpace": "false"}
 
 
 def sanitize_name(name: str) -> str:
     """Lower-case, with every character other than a letter, digit or underscore replaced by ``_``."""
-    return re.sub(r"[^a-z0-9_]", "_", name.lower())
+    return re.sub(r"\W", "_", name.lower())
 
 
 def as_raw_text(df: DataFrame, load_ts) -> DataFrame:
@@ -93,6 +96,7 @@ def land_extracts(spark: SparkSession, tables_dir: str, out_dir: str, names=EXTR
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
+            _log.warning("there is no extract %s in %s", name, tables_dir)
     if not frames:
         raise FileNotFoundError(f"no extracts to load in {tables_dir}")
     return spark.createDataFrame(_land(frames, out_dir), "table_name string, row_count bigint, column_count int")

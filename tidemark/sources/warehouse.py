@@ -1,19 +1,23 @@
 """Writing marts, and publishing a set of marts only after its checks pass.
 
 Parquet has no multi-table transaction, so each run writes into a fresh run folder and, once audited,
-records that folder in a small ``current`` pointer. Readers follow the pointer, so a failed or
+adds an entry with that folder to ``published``. Readers follow the latest entry, so a failed or
 interrupted run never replaces the published set, and a rerun rebuilds everything from the raw tables.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import work_dir
+from tidemark.session import scratch_dir, work_dir
+
+_log = logging.getLogger(__name__)
 
 
 def project_dir(spark: SparkSession, project: str, root: str | None = None) -> str:
@@ -41,7 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
     several times compute it once and a lost executor does not replay its lineage. (Unlike an RDD
     checkpoint, which computes an unpersisted plan twice, the write computes it once.)"""
     spark = df.sparkSession
-    path = f"{work_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    path = f"{scratch_dir(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -51,28 +55,35 @@ def read_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, project: str, run_dir: str, root: str | None = None) -> None:
-    """Record ``run_dir`` as the current published set of ``project``."""
-    pointer = f"{project_dir(spark, project, root)}/current"
-    (spark.createDataFrame([(run_dir, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-                           "run_dir string, published_at timestamp_ntz")
-     .coalesce(1).write.mode("overwrite").json(pointer))
+    """Record ``run_dir`` as the current published set of ``project``.
+
+    Every publication adds an entry and leaves the earlier ones, so a stop on the way keeps the old set."""
+    (spark.range(1).select(F.lit(run_dir).alias("run_dir"), F.current_timestamp().alias("published_at"))
+     .write.mode("append").parquet(f"{project_dir(spark, project, root)}/published"))
 
 
 def current_run(spark: SparkSession, project: str, root: str | None = None) -> str | None:
     """The published run folder, or None before the first clean run."""
-    pointer = f"{project_dir(spark, project, root)}/current"
     try:
-        rows = spark.read.schema("run_dir string, published_at timestamp_ntz").json(pointer).collect()
-    except Exception:
-        return None
-    return rows[0]["run_dir"] if rows else None
+        entries = spark.read.schema("run_dir string, published_at timestamp").parquet(
+            f"{project_dir(spark, project, root)}/published")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    latest = entries.orderBy(F.desc("published_at"), F.desc("run_dir")).first()
+    return latest and latest["run_dir"]
 
 
 def audit_and_publish(spark: SparkSession, project: str, run_dir: str, results: DataFrame,
-                      root: str | None = None) -> tuple[bool, list[tuple[str, int]], DataFrame]:
-    """Save the check results beside the marts and publish only when every check has zero violations."""
+                      root: str | None = None) -> list[tuple[str, int]]:
+    """Save the check results beside the marts and publish only when every check has zero violations.
+
+    Returns the failing checks with their violations, and logs them as a warning."""
     saved = save_table(results, run_dir, "check_results")
-    bad = [(r["check_name"], r["violations"]) for r in saved.filter(F.col("violations") > 0).collect()]
-    if not bad:
+    failing = [(r["check_name"], r["violations"]) for r in saved.filter(F.col("violations") > 0).collect()]
+    if failing:
+        _log.warning("%s is not published: %s", run_dir, ", ".join(f"{name} ({n})" for name, n in failing))
+    else:
         publish(spark, project, run_dir, root)
-    return (not bad), bad, saved
+    return failing

@@ -16,7 +16,7 @@ from tidemark.streaming.runner import job_dirs, run_available, stream_extract
 def bank_feed_stream_parse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream ``bank_transactions`` (store crosswalk static) and return every parsed line."""
     stores = read_table(spark, tables_dir, "store_xref")
-    checkpoint, sink = job_dirs(spark, "bank_feed_stream_parse", tables_dir, root)
+    checkpoint, sink = job_dirs(spark, "bank_feed_stream_parse", tables_dir, "bank_transactions", root)
     stream = stream_extract(spark, tables_dir, "bank_transactions")
     raw = stream.select(F.col("post_date").cast("string").alias("_raw_post"),
                         F.col("description").cast("string").alias("_raw_desc"),

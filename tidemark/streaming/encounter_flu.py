@@ -22,8 +22,8 @@ RAW_KEY = ["encounter_id", "facility_id", "encounter_date", "primary_dx_code", "
 def keyed_visits(stream: DataFrame, facilities: DataFrame, codes: DataFrame) -> DataFrame:
     d = try_iso_date("encounter_date")
     code = repair_codes("primary_dx_code")
-    fac = F.broadcast(facilities.select(F.col("facility_id").alias("_fac")))
-    cds = F.broadcast(codes.select(F.col("icd10_code").alias("_code"), F.col("is_influenza").alias("_flu")))
+    fac = facilities.select(F.col("facility_id").alias("_fac"))
+    cds = codes.select(F.col("icd10_code").alias("_code"), F.col("is_influenza").alias("_flu"))
     typed = stream.select(*[F.col(c).alias(f"k_{c}") for c in RAW_KEY],
                           upper_trim("facility_id").alias("facility_id"), d.alias("visit_date"),
                           code.alias("icd10_code"))
@@ -52,7 +52,7 @@ def encounter_flu_stream(spark: SparkSession, tables_dir: str, root: str | None
     """Stream ``encounters`` (facilities and codes static) and return weekly valid and flu visit counts
     per facility once the available input is consumed."""
     m = DiagnosisModels(spark, tables_dir)
-    checkpoint, sink = job_dirs(spark, "encounter_flu_stream", tables_dir, root)
+    checkpoint, sink = job_dirs(spark, "encounter_flu_stream", tables_dir, "encounters", root)
     stream = stream_extract(spark, tables_dir, "encounters")
     counts = (keyed_visits(stream, m.facilities, m.codes)
               .groupBy(*[f"k_{c}" for c in RAW_KEY], "facility_id", "week_start", "is_flu", "status")
