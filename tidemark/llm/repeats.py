@@ -198,10 +198,13 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         F.collect_set(F.when(F.col("position") >= 0, F.col("position"))).alias("shared"))
     found = write_through(found, "shared-symbols")
     # A copy of a whole document needs no closer look: all its words go, and the first copy has the same windows.
-    windows = write_through(texts.join(found, "row_key").where("NOT copy").select(
-        "doc_id", "row_key", "text", "shared").mapInArrow(
+    # All others are looked at, since a window in a long run of one word has no interior symbol.
+    windows = write_through(texts.join(found, "row_key", "left").where("copy IS NULL OR NOT copy").select(
+        "doc_id", "row_key", "text", F.coalesce("shared", F.array().cast("array<int>")).alias("shared")).mapInArrow(
         _window_rows(window), "doc_id long, row_key long, one long, two long, start int"), "windows")
-    first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("top")).where("low < top")
+    # Written first, so that the join is free to split a window that very many documents share.
+    first = write_through(windows.groupBy("one", "two").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("top")).where("low < top"), "repeated-windows")
     cuts = windows.join(first, ["one", "two"]).where("doc_id > low").groupBy("row_key").agg(
         F.collect_set("start").alias("_starts"), F.lit(False).alias("_copy")).union(
         found.where("copy").select("row_key", F.array().cast("array<int>"), F.lit(True)))
