@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tidemark.llm.storage import ship_package
 from tidemark.llm.words import mix, named_words
@@ -106,12 +108,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, lea
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        pairs = _compare(docs, part, items.schema["item_id"].dataType.simpleString(), seed_words, least_cover)
+        pairs = _compare(docs, part, items.schema["item_id"].dataType, seed_words, least_cover)
         found = pairs if found is None else found.union(pairs)
     return found
 
 
-def _compare(docs: DataFrame, items: list, id_type: str, seed_words: int, least_cover: float) -> DataFrame:
+def _compare(docs: DataFrame, items: list, id_type: DataType, seed_words: int, least_cover: float) -> DataFrame:
     passages, seeds, owners = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     if items:
         for first, names, begins in named_words(_plain(pa.array([x["text"] for x in items], pa.string()))):
@@ -124,6 +126,8 @@ def _compare(docs: DataFrame, items: list, id_type: str, seed_words: int, least_
     shared = docs.sparkSession.sparkContext.broadcast(
         ([x["item_id"] for x in items], passages, seeds[order], owners[order]))
 
+    arrow_type = to_arrow_type(id_type)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, passages, seeds, owners = shared.value
         for batch in batches:
@@ -142,17 +146,17 @@ def _compare(docs: DataFrame, items: list, id_type: str, seed_words: int, least_
                         i += 1
                 for (doc, item), places in near.items():
                     passage = passages[item].tolist()
-                    if len(np.unique(places)) + seed_words - 1 < seed_words or len(passage) < seed_words:
-                        continue
                     tiles = tile(passage, _around(names, places, seed_words), seed_words)
                     cover = sum(t[0] for t in tiles) / len(passage)
                     if cover >= least_cover:
                         rows.append((batch.column(0)[first + doc].as_py(), item_ids[item], len(tiles), cover))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["doc_id", "item_id", "tiles", "cover"])
+                doc_ids, items, tiles, cover = zip(*rows)
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(items, arrow_type), pa.array(tiles), pa.array(cover)],
+                                                 names=["doc_id", "item_id", "tiles", "cover"])
 
     return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        compare, f"doc_id long, item_id {id_type}, tiles long, cover double")
+        compare, f"doc_id long, item_id {id_type.simpleString()}, tiles long, cover double")
 
 
 def _around(names: np.ndarray, places: list[int], length: int) -> list[int]:
