@@ -25,7 +25,7 @@ SPACE = "▁"
 # Pieces hold this sign only at their beginning, so no merge crosses the end of a part.
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-_MOST_PARTS = 500_000
+_MOST_PARTS = 250_000
 
 
 class PieceModel:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Spark's own switch for deleting an execution's shuffle files as soon as it ends.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -54,8 +55,13 @@ _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Give this package to all executors, once per application, as a zip file from the driver."""
+    """Give this package to all executors, once per application, as a zip file from the driver.
+
+    Also keeps the batches that go to Python small, unless the session names a size: texts are long rows.
+    """
     context = spark.sparkContext
+    if spark.conf.get(_BATCH_ROWS) == "10000":  # Spark's default
+        spark.conf.set(_BATCH_ROWS, "1000")
     if context.applicationId not in _shipped:
         package = Path(__file__).parents[1]
         context.addPyFile(shutil.make_archive(

@@ -45,7 +45,7 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
-def named_words(texts: pa.StringArray, most_bytes: int = 2_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def named_words(texts: pa.StringArray, most_bytes: int = 1_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Word names of consecutive texts, laid end to end, in parts of about ``most_bytes``.
 
     Each part has the number of its first text, the names, and where each text begins in them (one more entry
