@@ -121,7 +121,7 @@ def test_reordered_benchmark_passages_are_found(spark, none):
 
 
 def test_quality_model_separates_held_out_texts(spark, none):
-    bad = lambda: " ".join(w.upper() + "!!" if _random.random() < 0.8 else w for w in _words(60))
+    bad = lambda: " ".join(w.upper() + "!!" if _random.random() < 0.8 else w for w in _words(60))
     rows = [(i, bad() if i % 4 == 0 else " ".join(_words(60))) for i in range(400)] + [(None, "x"), (900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 != 0).cast("int").alias("quality")).union(

@@ -42,8 +42,8 @@ def write_archive(pages: DataFrame, path: str, written_at: str = "2026-01-01T00:
                            F.octet_length("payload").alias("size"))
     elected = brief.groupBy("address").agg(F.max("page_id").alias("response_id"))
     again = F.col("page_id") < F.col("response_id")
-    line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
-    record_id = lambda column: F.concat(F.lit("<urn:page:"), column.cast("string"), F.lit(">"))
+    line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
+    record_id = lambda column: F.concat(F.lit("<urn:page:"), column.cast("string"), F.lit(">"))
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
@@ -69,7 +69,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payloads = spark.read.parquet(f"{path}/payloads").select(
         F.when(sound, F.col("address")).otherwise(F.raise_error(F.lit("a payload doesn't match its address"))).alias("address"),
         "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
-    page = lambda name: F.regexp_extract(_field(name), r"<urn:page:(-?\d+)>", 1).try_cast("long")
+    page = lambda name: F.regexp_extract(_field(name), r"<urn:page:(-?\d+)>", 1).try_cast("long")
     records = spark.read.parquet(f"{path}/headers").join(payloads, "address")
     agrees = _field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), "payload_digest")
     return records.select(

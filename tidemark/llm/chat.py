@@ -64,7 +64,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     source = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     role, text = F.col("role"), F.col("text")
     attempts = [(role, text), (role, _escape_text(text)), (_escape_role(role), _escape_text(text))]
-    same = lambda written: parse_turns(written) == F.array(F.struct("role", "text"))
+    same = lambda written: parse_turns(written) == F.array(F.struct("role", "text"))
     written = F.coalesce(*[F.when(same(_turn(*x)), F.struct(_turn(*x).alias("turn"), F.length(x[0]).alias("role_length"))) for x in attempts],
                          F.raise_error(F.lit("a turn doesn't survive the template")))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")

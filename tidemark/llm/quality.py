@@ -37,7 +37,6 @@ def text_features(text: str | None) -> list[float]:
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     counts = np.bincount(_CLASSES[raw], minlength=6) / len(raw)
     n = len(words)
-    # A few thousand words spread over the whole text settle the shares below.
     return [np.log1p(n), counts[1] + counts[2], counts[2], counts[3], counts[4], counts[5],
             len(text) / n, sum(map(str.__eq__, words, words[1:])) / n, len(set(words)) / n ** 0.8,
             sum(map(str.isupper, words)) / n, sum(not w[0].isalpha() and not w[-1].isalpha() for w in words) / n,
@@ -70,8 +69,8 @@ class AdditiveModel:
 def _best_cuts(gradient: np.ndarray, weight: np.ndarray, leaves: int) -> np.ndarray:
     """Step for each bin from a tree of at most ``leaves`` leaves over ordered bins."""
     sums, weights = np.concatenate([[0], np.cumsum(gradient)]), np.concatenate([[0], np.cumsum(weight)])
-    leaf = lambda a, b: (sums[b] - sums[a]) / (weights[b] - weights[a] + 1)
-    gain = lambda a, b: (sums[b] - sums[a]) ** 2 / (weights[b] - weights[a] + 1)
+    leaf = lambda a, b: (sums[b] - sums[a]) / (weights[b] - weights[a] + 1)
+    gain = lambda a, b: (sums[b] - sums[a]) ** 2 / (weights[b] - weights[a] + 1)
     cuts = [0, len(gradient)]
     while len(cuts) <= leaves:
         options = [(gain(a, c) + gain(c, b) - gain(a, b), c) for a, b in zip(cuts, cuts[1:]) for c in range(a + 1, b)]
@@ -84,7 +83,7 @@ def _best_cuts(gradient: np.ndarray, weight: np.ndarray, leaves: int) -> np.ndar
 
 def _best_quarters(gradient: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
     """Gain and step for each cell from the best single cut of either feature of a pair."""
-    total = lambda x: np.pad(x.cumsum(0).cumsum(1), ((1, 0), (1, 0)))
+    total = lambda x: np.pad(x.cumsum(0).cumsum(1), ((1, 0), (1, 0)))
     g, w = total(gradient), total(weight)
     gains = np.zeros(gradient.shape)
     for quarter in range(4):
@@ -124,7 +123,7 @@ def fit(features: np.ndarray, labels: np.ndarray, cycles: int = 150, rate: float
             total += step[at[i]]
     shape = [len(t) for t in model.tables]
     cell = {(i, j): at[i] * shape[j] + at[j] for i, j in combinations(range(width), 2)}
-    grid = lambda i, j: [x.reshape(shape[i], shape[j]) for x in slopes(cell[i, j], shape[i] * shape[j])]
+    grid = lambda i, j: [x.reshape(shape[i], shape[j]) for x in slopes(cell[i, j], shape[i] * shape[j])]
     chosen = sorted(cell, key=lambda p: -_best_quarters(*grid(*p))[0])[:pairs]
     model.pairs = [(i, j, np.zeros((shape[i], shape[j]))) for i, j in chosen]
     for _ in range(cycles // 3):
