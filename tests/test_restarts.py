@@ -49,7 +49,7 @@ def test_one_copy_of_each_key_stays(spark):
 
 def test_stream_reads_folders_later_files_and_replaced_ones(spark, small_dir):
     work, root = _folder_tables(spark, small_dir), tempfile.mkdtemp(prefix="tidemark-root-")
-    total = lambda: sum(r.row_count for r in attendance_stream_quality(spark, work, root).collect())
+    total = lambda: sum(r.row_count for r in attendance_stream_quality(spark, work, root).collect())
     part = f"{work}/attendance_daily.parquet/part-3.parquet"
     rows, few = spark.read.parquet(f"{small_dir}/attendance_daily.parquet").count(), pq.read_table(part).slice(0, 10)
     gone = spark.read.parquet(part).count()
