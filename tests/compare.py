@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 EXTRACT_TABLES = ("schools", "students", "school_calendar", "attendance_daily", "facilities", "dx_codes",
-                  "encounters", "ili_weekly", "store_xref", "pos_lines", "gl_journal", "bank_transactions")
+                  "encounters", "ili_weekly", "store_xref", "pos_lines", "gl_journal", "bank_transactions",
+                  "products", "cafe_shifts", "auto_work_order_lines", "back_office_feed")
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -183,13 +183,15 @@ def build_pos_daily(pos: DataFrame, products: DataFrame | None = None) -> DataFr
         F.sum(F.when(F.col("tender_type") == "CASH", amount)).alias("cash_net"))
 
 
-def build_daily_sales(pos_daily: DataFrame, extra: list[DataFrame] | None = None) -> DataFrame:
-    """Sales, cost and volume per store, business day and department: 'Retail' from the registers, plus
-    any other department's daily rows (``store_id, business_date, department, sales, cost, transactions,
+def build_daily_sales(pos_daily: DataFrame | None, extra: list[DataFrame] | None = None) -> DataFrame:
+    """Sales, cost and volume per store, business day and department: 'Retail' from the registers, if given,
+    plus any other department's daily rows (``store_id, business_date, department, sales, cost, transactions,
     cost_estimated``), such as the café and the auto center. Rounded once, after summing."""
-    retail = pos_daily.select("store_id", "business_date", F.lit("Retail").alias("department"), "sales", "cost",
-                              "transactions", "cost_estimated")
-    rows = stack_sources([retail] + list(extra or []))
+    parts = list(extra or [])
+    if pos_daily is not None:
+        parts.insert(0, pos_daily.select("store_id", "business_date", F.lit("Retail").alias("department"), "sales",
+                                         "cost", "transactions", "cost_estimated"))
+    rows = stack_sources(parts)
     return rows.select("store_id", "business_date", monday_week("business_date").alias("week_start"), "department",
                        F.round("sales", 2).cast("decimal(22,2)").alias("net_sales"),
                        F.round("cost", 2).cast("decimal(22,2)").alias("cost"),
@@ -241,15 +243,16 @@ def _taxed_daily(pos_daily: DataFrame, stores: DataFrame, tender_col: str) -> Da
                     (F.col(tender_col) * (F.lit(1) + F.col("sales_tax_rate"))).alias("_gross")))
 
 
-def build_card_vs_bank(pos_daily: DataFrame, bank: DataFrame, stores: DataFrame, processors: DataFrame,
+def build_card_vs_bank(pos_daily: DataFrame | None, bank: DataFrame, stores: DataFrame, processors: DataFrame,
                        extra_gross: DataFrame | None = None, tol=TOLERANCE) -> DataFrame:
     """Expected card settlements per processor, store and batch date against bank deposits.
 
     ``extra_gross`` adds further (processor, store_id, batch_date, gross) rows, such as auto-center work
-    orders or café batches, when those systems are present."""
-    retail = _taxed_daily(pos_daily, stores, "card_net").select(
-        F.lit("PEACHPAY").alias("processor"), "store_id", F.col("business_date").alias("batch_date"), "_gross")
-    parts = [retail]
+    orders or café batches, when those systems are present. Without registers, these are all."""
+    parts = []
+    if pos_daily is not None:
+        parts.append(_taxed_daily(pos_daily, stores, "card_net").select(
+            F.lit("PEACHPAY").alias("processor"), "store_id", F.col("business_date").alias("batch_date"), "_gross"))
     if extra_gross is not None:
         parts.append(extra_gross.select("processor", "store_id", "batch_date", F.col("gross").alias("_gross")))
     expected = (stack_sources(parts).groupBy("processor", "store_id", "batch_date")
@@ -291,12 +294,13 @@ def build_card_vs_bank(pos_daily: DataFrame, bank: DataFrame, stores: DataFrame,
                     status.alias("match_status"))
 
 
-def build_cash_vs_bank(pos_daily: DataFrame, bank: DataFrame, stores: DataFrame,
+def build_cash_vs_bank(pos_daily: DataFrame | None, bank: DataFrame, stores: DataFrame,
                        extra_cash: DataFrame | None = None, tol=TOLERANCE) -> DataFrame:
     """Each store's daily cash, tax included, against the armored-car deposit for that day.
 
-    ``extra_cash`` adds (store_id, business_date, gross) rows from other tills when present."""
-    parts = [_taxed_daily(pos_daily, stores, "cash_net")]
+    ``extra_cash`` adds (store_id, business_date, gross) rows from other tills when present. Without
+    registers, these are all."""
+    parts = [_taxed_daily(pos_daily, stores, "cash_net")] if pos_daily is not None else []
     if extra_cash is not None:
         parts.append(extra_cash.select("store_id", "business_date", F.col("gross").alias("_gross")))
     expected = (stack_sources(parts).groupBy("store_id", "business_date")
@@ -390,11 +394,10 @@ def cash_exceptions(c: DataFrame) -> DataFrame:
 
 
 def system_exceptions(rows: DataFrame, check: str) -> DataFrame:
-    """Ledger rows for a check whose per-item rows carry their own texts and a two-part item key
-    (``_k1``, ``_k2``); never timing."""
+    """Ledger rows for a check whose per-item rows carry their own texts and item key (``_key``); never timing."""
     out = rows.select(
-        hashed_key(F.lit(check), F.col("_k1"), F.col("_k2")).alias("exception_id"), F.lit(check).alias("check_name"),
-        F.col("match_status").alias("exception_type"), monday_week("business_date").alias("week_start"),
+        hashed_key(F.lit(check), "_key").alias("exception_id"), F.lit(check).alias("check_name"),
+        F.col("match_status").alias("exception_type"), "week_start",
         "business_date", "store_id", "department", "issue", "detail", F.col("amount").cast("decimal(22,2)"),
         "likely_source", "suggested_action", F.lit(False).alias("is_timing"))
     return out.withColumn("severity", _severity(F.col("amount"), F.col("exception_type"), F.col("is_timing")))
@@ -485,6 +488,15 @@ class ReconciliationModels:
         self.__dict__["bank"] = materialize(self.bank)
         return self
 
+    def as_of(self, day: str) -> "ReconciliationModels":
+        """The same store as it was known at the end of ``day``: later register days, ledger and bank lines are left out."""
+        then = ReconciliationModels(self.spark, self.tables_dir, self.systems)
+        last = F.lit(day).cast("date")
+        then.__dict__.update(stores=self.stores, pos_daily=self.pos_daily.filter(F.col("business_date") <= last),
+                             journal=self.journal.filter(F.col("posting_date") <= last),
+                             bank=self.bank.filter(F.col("post_date") <= last))
+        return then
+
     @cached_property
     def products(self) -> DataFrame | None:
         raw = self.systems.get("products")
@@ -618,11 +630,13 @@ def daily_department_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ReconciliationModels(spark, tables_dir).daily
 
 
-def control_totals(pos: DataFrame, daily: DataFrame, tol: str = "0.01", cafe_sales: DataFrame | None = None,
+def control_totals(pos: DataFrame | None, daily: DataFrame, tol: str = "0.01", cafe_sales: DataFrame | None = None,
                    auto_lines: DataFrame | None = None) -> DataFrame:
     """Departments whose source sales total did not reach the daily sales mart (to the cent)."""
-    sources = [pos.agg(F.sum("line_amount").alias("source_total")).select(F.lit("Retail").alias("department"),
-                                                                          "source_total")]
+    sources = []
+    if pos is not None:
+        sources.append(pos.agg(F.sum("line_amount").alias("source_total")).select(
+            F.lit("Retail").alias("department"), "source_total"))
     if cafe_sales is not None:
         sources.append(cafe_sales.agg(F.sum("net_sales").alias("source_total")).select(
             F.lit("Café").alias("department"), "source_total"))

@@ -258,3 +258,25 @@ def build_settlement_lag(bank: DataFrame) -> DataFrame:
 def settlement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from card batch to bank deposit per processor, store and week."""
     return build_settlement_lag(ReconciliationModels(spark, tables_dir).bank)
+
+
+def exception_follow_up(spark: SparkSession, tables_dir: str, previous: str = "2026-05-31",
+                        current: str = "2026-06-07") -> DataFrame:
+    """Open exceptions of two review dates, each worked out from what was known at the end of that day: ``new``
+    ones, those still ``open`` and those ``cleared`` since. Exceptions without an id can't be followed."""
+    known = ReconciliationModels(spark, tables_dir).reports_base()
+
+    def open_rows(day: str, column: str) -> DataFrame:
+        rows = known.as_of(day).build_ledger().filter(~F.col("is_timing") & F.col("exception_id").isNotNull())
+        return rows.select("exception_id", "check_name", "business_date", "store_id", F.lit(column).alias("at"), "amount")
+
+    def amount_at(column: str) -> F.Column:
+        return F.sum(F.when(F.col("at") == column, F.col("amount"))).cast("decimal(22,2)").alias(column)
+
+    both = open_rows(previous, "previous_amount").unionByName(open_rows(current, "current_amount"))
+    found = both.groupBy("exception_id").agg(
+        *[F.max(c).alias(c) for c in ("check_name", "business_date", "store_id")], amount_at("previous_amount"),
+        amount_at("current_amount"), F.min("at").alias("_first"), F.max("at").alias("_last"))
+    status = (F.when(F.col("_first") != F.col("_last"), "open").when(F.col("_last") == "previous_amount", "cleared")
+              .otherwise("new"))
+    return found.withColumn("status", status).drop("_first", "_last")
