@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from tidemark.sources.extracts import land_extracts, load_raw_dir, read_lookup, read_raw_csv, sanitize_name
+from tidemark.sources.extracts import land_extracts, load_delivery, load_raw_dir, read_lookup, read_raw_csv, sanitize_name
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -69,3 +69,21 @@ def test_read_lookup_keeps_text_ids(spark):
     path = _write(folder, "accounts.csv", "account,is_revenue\n0401,true\n")
     row = read_lookup(spark, path, "account string, is_revenue boolean").collect()[0]
     assert row.account == "0401" and row.is_revenue is True
+
+
+@pytest.mark.parametrize("row", ["1,2", "1,2,3,4"])
+def test_rows_with_another_number_of_fields_fail_the_load(spark, tmp_path, row):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "odd.csv").write_text(f"A,B,C\n1,2,3\n{row}\n")  # made up for the test
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        load_delivery(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
+def test_a_delivery_may_hold_a_header_alone_and_part_files(spark, tmp_path):
+    parts = tmp_path / "in" / "big.csv"
+    parts.mkdir(parents=True)
+    for i in range(2):
+        (parts / f"part-{i}.csv").write_text('LINE NO,Größe\n1,"a ""b""\r\n\\"\n2,\n3,""\n')  # made up for the test
+    (tmp_path / "in" / "none.csv").write_text("A,B\n")
+    found = {tuple(r) for r in load_delivery(spark, str(tmp_path / "in"), str(tmp_path / "out"), "\n").collect()}
+    assert found == {("big", "line_no", 6, 0, 0, 6), ("big", "größe", 6, 2, 2, 16), ("none", "a", 0, 0, 0, 0), ("none", "b", 0, 0, 0, 0)}

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,11 @@ def as_raw_text(df: DataFrame, load_ts) -> DataFrame:
     return df.select(*cols, F.lit(load_ts).cast("timestamp").alias("_load_ts"))
 
 
-def read_raw_csv(spark: SparkSession, path: str, load_ts=None) -> DataFrame:
-    """Read a headed UTF-8 CSV with every column as text and add ``_load_ts``."""
-    df = spark.read.options(**RAW_CSV_OPTIONS).csv(path)
+def read_raw_csv(spark: SparkSession, path: str | list[str], load_ts=None, line_end: str | None = None) -> DataFrame:
+    """Read a headed UTF-8 CSV, or several parts of one, with every column as text and add ``_load_ts``.
+
+    ``line_end`` ends each row; without it, the first line break in the file says what does."""
+    df = spark.read.options(**RAW_CSV_OPTIONS, **({"lineSep": line_end} if line_end else {})).csv(path)
     return as_raw_text(df, load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
 
 
@@ -72,20 +75,41 @@ def _land(frames: dict[str, DataFrame], out_dir: str) -> list[tuple[str, int, in
     return results
 
 
-def load_raw_dir(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+def load_raw_dir(spark: SparkSession, csv_dir: str, out_dir: str, line_end: str | None = None) -> DataFrame:
     """Land every ``*.csv`` of a folder as a raw table named after the sanitised file stem.
 
-    Files are listed by Spark (so any file system works); an empty folder is an error."""
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(csv_dir)
+    A large extract may come as a folder ``name.csv`` of part files, each with the header. Files are listed by
+    Spark (so any file system works); an empty folder is an error."""
+    listing = (spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup="true").load(csv_dir)
                .select("path").orderBy("path"))
-    paths = [r["path"] for r in listing.collect()]
-    if not paths:
+    extracts: dict[str, list[str]] = {}
+    for path in (r["path"] for r in listing.collect()):
+        folder, file = path.rsplit("/", 2)[-2:]
+        extracts.setdefault((folder if folder.endswith(".csv") else file).removesuffix(".csv"), []).append(path)
+    if not extracts:
         raise FileNotFoundError(f"no CSV extracts to load in {csv_dir}")
     ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    frames = {re.sub(r"\.csv$", "", p.rsplit("/", 1)[-1]): read_raw_csv(spark, p, ts) for p in paths}
+    frames = {name: read_raw_csv(spark, paths, ts, line_end) for name, paths in extracts.items()}
     return spark.createDataFrame(_land(frames, out_dir), "table_name string, row_count bigint, column_count int")
 
 
+def column_profile(raw: DataFrame, table_name: str) -> DataFrame:
+    """One row per column of a raw table but ``_load_ts``: rows, NULLs, empty texts and characters of all values."""
+    names = [c for c in raw.columns if c != "_load_ts"]
+    rows = F.count(F.lit(1))
+    counts = raw.agg(F.array(*[F.struct(
+        F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), rows.alias("row_count"),
+        F.count_if(F.col(c).isNull()).alias("null_count"), F.count_if(F.col(c) == "").alias("empty_count"),
+        F.coalesce(F.sum(F.length(c)), F.lit(0)).cast("bigint").alias("char_count")) for c in names]).alias("columns"))
+    return counts.select(F.inline("columns"))
+
+
+def load_delivery(spark: SparkSession, csv_dir: str, out_dir: str, line_end: str | None = None) -> DataFrame:
+    """Land a folder of CSV extracts as raw tables and report what arrived in each of their columns."""
+    tables = [r["table_name"] for r in load_raw_dir(spark, csv_dir, out_dir, line_end).collect()]
+    return reduce(DataFrame.unionByName, [column_profile(spark.read.parquet(f"{out_dir}/{t}"), t) for t in tables])
+
+
 def land_extracts(spark: SparkSession, tables_dir: str, out_dir: str, names=EXTRACTS) -> DataFrame:
     """Land the given Parquet extracts as raw all-text tables; returns one row per table with counts."""
     ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
