@@ -179,11 +179,14 @@ def test_fingerprints_estimate_weighted_jaccard(spark, docs, none):
 
     base = _words(400)
     pairs = [(" ".join(base), " ".join(base[:n] + _words(400 - n))) for n in (400, 300, 200, 0)] + [("a b c d e " * 30, "a b c d e " * 10), (None, ""), ("x", "y")]
+    # Few terms hold most of the weight: one phrase fills most of both texts, or of one only.
+    pairs += [("a b c d e " * 300 + " ".join(base[:100]), "a b c d e " * 150 + " ".join(base[:100])),
+              ("a b c d e " * 100 + " ".join(base), " ".join(base)), ("same " * 1000 + " ".join(base), "same " * 900 + " ".join(_words(400)))]
     table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "key long, one string, other string")
     found = fingerprints.fingerprint_texts(table, "key", ["one", "other"]).withColumn("near", fingerprints.likeness("one", "other")).collect()
     for row in found:
         a, b = map(terms, pairs[row.key])
-        assert abs(row.near - sum((a & b).values()) / sum((a | b).values())) < (0.2 if row.key < 4 else 0.45 if row.key == 4 else 0.01)
+        assert abs(row.near - sum((a & b).values()) / sum((a | b).values())) < (0.01 if row.key in (5, 6) else 0.2)
     prints = fingerprints.fingerprint_texts(docs, "doc_id", ["text"]).collect()
     assert len(prints) == len(ROWS) and len({r.text for r in prints if r.doc_id in (135, 138, 141)}) == 1
     assert fingerprints.fingerprint_texts(none, "doc_id", ["text"]).count() == 0

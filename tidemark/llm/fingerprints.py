@@ -3,6 +3,10 @@
 A text is a set of terms, its runs of five words, each weighted by how often it occurs. Two texts' fingerprints agree
 in a share of slots that estimates their generalised Jaccard similarity: the sum of the smaller weights over the sum
 of the larger ones.
+
+Weights are whole numbers, so a term of weight n is n units: its first, second, ... occurrence. Two texts share as many
+units of a term as the smaller of its weights, and have as many between them as the larger one. So the unit with the
+smallest random number is the same in both with a chance of exactly that similarity.
 """
 
 from __future__ import annotations
@@ -12,14 +16,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidemark.llm.storage import parts_for
 
 SLOTS = 128
+_BLOCK = 32  # slots filled by one aggregation: wider ones make code that isn't compiled to the end
 PART_BYTES = 4 << 20  # text whose terms one task counts in memory
 
 
-def _uniform(term: Column, number: int) -> Column:
-    """A random number between 0 and 1 that only the term and ``number`` decide."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(number), term), 12) + 0.5) / float(1 << 52)
-
-
 def _words(text: Column, least: int) -> Column:
     """The words of a text. Those of a text with fewer than ``least`` are one word, followed by empty ones."""
     found = F.split(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")), " ")
@@ -30,9 +30,8 @@ def _words(text: Column, least: int) -> Column:
 def fingerprint_texts(docs: DataFrame, key: str, texts: list[str], words: int = 5, partitioned: bool = False) -> DataFrame:
     """Column ``key`` and, for each column of ``texts``, its fingerprint under the same name; one row per input row.
 
-    Every term draws one weighted sample from its own random numbers, two of them gamma-distributed, and competes
-    for the slot that its hash names. So the work doesn't grow with the number of slots. A fingerprint lists the
-    filled slots, each with the name of its winner, in hex digits. Equal texts have equal fingerprints; a null text
+    Every occurrence of every term competes in every slot, with a random number of its own there. A fingerprint lists
+    the slots, each with the name of its winner, in hex digits. Equal texts have equal fingerprints; a null text
     counts as empty, and empty texts are alike. Repeated and null keys are kept apart by row. Further columns are
     ignored. ``partitioned`` says that the rows are already dealt out by ``key``, as after a join on it.
     """
@@ -48,24 +47,22 @@ def fingerprint_texts(docs: DataFrame, key: str, texts: list[str], words: int =
     runs = sides.select("key", "one.row", F.inline(F.arrays_zip(
         *[F.slice("one.words", F.lit(i + 1), count).alias(name) for i, name in enumerate(names)])).alias(*names))
     terms = runs.groupBy("key", "row", F.xxhash64(*names).alias("term")).agg(F.count("*").alias("weight"))
-    r = -F.log(_uniform(F.col("term"), 1) * _uniform(F.col("term"), 2))
-    c = -F.log(_uniform(F.col("term"), 3) * _uniform(F.col("term"), 4))
-    drawn = terms.select("key", "row", "term", r.alias("r"), c.alias("c"), _uniform(F.col("term"), 5).alias("b"), F.log("weight").alias("log_weight"))
-    drawn = drawn.withColumn("level", F.floor(F.col("log_weight") / F.col("r") + F.col("b")))
-    rank = F.log("c") - F.col("r") * (F.col("level") - F.col("b") + 1)
-    # One number holds the rank above and the sample's name below, so that its minimum is the winner.
-    name = F.pmod(F.xxhash64("term", "level"), F.lit(1 << 16))
-    packed = F.shiftleft(F.floor((F.greatest(rank, F.lit(-1000.0)) + 1000) * float(1 << 34)).cast("long"), 16).bitwiseOR(name)
-    best = drawn.groupBy("key", "row", F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.min(packed).alias("best"))
-    filled = F.lower(F.lpad(F.hex(F.col("slot") * (1 << 16) + F.col("best").bitwiseAND(F.lit((1 << 16) - 1))), 6, "0"))
+    units = terms.select("key", "row", "term", F.explode(F.sequence(F.lit(1).cast("long"), "weight")).alias("occurrence")).select(
+        "key", "row", "term", "occurrence", F.explode(F.array(*map(F.lit, range(0, SLOTS, _BLOCK)))).alias("first")).select(
+        "key", "row", "first", F.xxhash64("first", "term", "occurrence").alias("unit"))
+    # Each half of a hash is the unit's random number in one slot.
+    hashes = [F.xxhash64(F.col("unit").bitwiseXOR(F.lit(i))) for i in range(_BLOCK // 2)]
+    numbers = [half for x in hashes for half in (F.shiftright(x, 32), F.shiftright(F.shiftleft(x, 32), 32))]
+    best = units.groupBy("key", "row", "first").agg(*[F.min(x).alias(f"least{i}") for i, x in enumerate(numbers)])
+    # The lower bits of the smallest number name the winner.
+    named = F.transform(F.array(*[f"least{i}" for i in range(_BLOCK)]), lambda least, i: F.lower(F.lpad(F.hex(
+        (F.col("first") + i) * (1 << 16) + least.bitwiseAND(F.lit((1 << 16) - 1))), 6, "0")))
     side = F.pmod("row", F.lit(len(texts)))
-    return best.groupBy("key", F.floor(F.col("row") / len(texts)).alias("row")).agg(
-        *[F.array_join(F.sort_array(F.collect_list(F.when(side == i, filled))), " ").alias(c) for i, c in enumerate(texts)]
+    return best.select("key", "row", F.array_join(named, " ").alias("block")).groupBy("key", F.floor(F.col("row") / len(texts)).alias("row")).agg(
+        *[F.array_join(F.sort_array(F.collect_list(F.when(side == i, F.col("block")))), " ").alias(c) for i, c in enumerate(texts)]
     ).select(F.col("key").alias(key), *texts)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """Estimated similarity of two fingerprints: agreeing slots among those that either fills; 0 to 1."""
-    one, other = F.split(one, " "), F.split(other, " ")
-    either = F.array_distinct(F.transform(F.concat(one, other), lambda x: F.substring(x, 1, 2)))
-    return F.size(F.array_intersect(one, other)) / F.size(either)
+    """Estimated similarity of two fingerprints: the share of slots that agree, 0 to 1."""
+    return F.size(F.array_intersect(F.split(one, " "), F.split(other, " "))) / SLOTS
