@@ -90,6 +90,15 @@ def test_simhash_groups_match_all_pairs(docs, none):
     assert simhash.near_duplicates(none).count() == 0 and simhash.keep_one_of_each_group(docs).columns == docs.columns
 
 
+def test_large_simhash_shards_are_searched_in_parts(spark):
+    codes = spark.range(1000).select(F.col("id").alias("member"), F.col("id").alias("code"))
+    groups = {}
+    for r in simhash._searches(codes, [-1 << 32, (1 << 32) - 1], 300).collect():
+        groups.setdefault((r.mask, r.part), set()).add(r.member)
+    assert max(map(len, groups.values())) <= 300
+    assert len({(a, b) for g in groups.values() for a in g for b in g if a < b}) == 1000 * 999 // 2
+
+
 def test_bk_tree_finds_all_within_radius():
     codes = [_random.getrandbits(64) for _ in range(60)]
     codes += [c ^ (1 << _random.randrange(64)) ^ (1 << _random.randrange(64)) for c in codes]

@@ -19,6 +19,8 @@ from tidemark.llm.storage import ship_package, write_through
 _BITS = 64
 # Fingerprints that share a shard by chance alone, on average, at most.
 _CHANCE_MEMBERS = 32
+# Fingerprints that one task searches together, about.
+_SEARCH_ROWS = 8192
 
 
 def fingerprint_text(text: str | None, shingle_words: int) -> int:
@@ -118,15 +120,33 @@ def _masks(count: int, radius: int) -> list[int]:
     return masks
 
 
+def _searches(codes: DataFrame, masks: list[int], most: int) -> DataFrame:
+    """Columns ``mask``, ``part``, ``code`` and ``member``; rows that agree in the first two are searched together.
+
+    Fingerprints that agree under one mask are a shard. One of over ``most`` rows is cut into blocks, and each two
+    blocks are searched together, so that any two fingerprints of a shard still meet.
+    """
+    shards = codes.select("member", "code", F.posexplode(F.array(*map(F.lit, masks))).alias("mask", "bits")).select(
+        F.col("mask").cast("long").alias("mask"), F.col("code").bitwiseAND(F.col("bits")).alias("part"), "code", "member")
+    # Blocks of a third of ``most`` leave room for uneven ones.
+    large = shards.groupBy("mask", "part").count().where(F.col("count") > most).select(
+        "mask", "part", F.ceil(F.col("count") * 3 / most).alias("blocks"))
+    block = F.pmod(F.xxhash64("code"), "blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != F.col("block"))
+    pairs = F.transform(others, lambda other: F.least(other, "block") * F.col("blocks") + F.greatest(other, "block"))
+    return shards.join(F.broadcast(large), ["mask", "part"], "left").withColumn("block", block).withColumn(
+        "pair", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long"))))).select(
+        (F.col("mask") + F.col("pair") * len(masks)).alias("mask"), "part", "code", "member")
+
+
 def near_links(codes: DataFrame, radius: int) -> DataFrame:
     """Links (``a``, ``b``) between the rows of ``codes`` (``member``, ``code``, both long; codes distinct).
 
     They connect the same groups as all pairs of fingerprints that differ in at most ``radius`` bits. Shards
-    hold the fingerprints that agree under one mask; each shard has its own BK-tree.
+    hold the fingerprints that agree under one mask; each shard has its own BK-tree, a large one several.
     """
     masks = [m - (1 << 64) if m >> 63 else m for m in _masks(codes.count(), radius)]
-    shards = codes.select("member", "code", F.posexplode(F.array(*map(F.lit, masks))).alias("mask", "bits")).select(
-        "mask", F.col("code").bitwiseAND(F.col("bits")).alias("part"), "code", "member")
+    searches = _searches(codes, masks, _SEARCH_ROWS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, members in _runs(batches):
@@ -134,7 +154,7 @@ def near_links(codes: DataFrame, radius: int) -> DataFrame:
                 if links := _links_within(codes.view(np.uint64).tolist(), members.tolist(), radius):
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
-    return (shards.repartition("mask", "part").sortWithinPartitions("mask", "part", "code")
+    return (searches.repartition("mask", "part").sortWithinPartitions("mask", "part", "code")
             .mapInArrow(search, "a long, b long"))
 
 
