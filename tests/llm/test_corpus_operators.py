@@ -11,6 +11,8 @@ import random
 import tempfile
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -73,6 +75,14 @@ def test_repeated_passages_are_cut(docs, none):
     assert any(e[2] for e in expected) and repeats.remove_repeats(none).count() == 0
 
 
+def test_whole_copies_are_confirmed_by_a_second_name(monkeypatch):
+    # With this base the first name sees only the first word, so that it is the same for both texts.
+    monkeypatch.setattr(repeats, "_BASES", (np.uint64(0), repeats._BASES[1]))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "row_key": [1, 2], "text": ["a " + "b " * 60, "a " + "c " * 60]})
+    rows = [r for found in repeats._symbol_rows(50)([batch]) for r in found.to_pylist() if r["position"] < 0]
+    assert len(rows) == 2 and len({tuple(v for k, v in r.items() if k not in ("doc_id", "row_key")) for r in rows}) == 2
+
+
 def test_simhash_groups_match_all_pairs(docs, none):
     def code(text):
         words = "".join(c.lower() if c.isascii() else c for c in text or "").encode().split()

@@ -110,7 +110,10 @@ def _numbers(batch: pa.RecordBatch, column: int) -> np.ndarray:
 
 
 def _symbol_rows(window: int):
-    """Rows for each interior symbol of a document and, at position -1, for the document as a whole."""
+    """Rows for each interior symbol of a document and, at position -1, for the document as a whole.
+
+    A whole document has two independent names, ``symbol`` and ``second``; other symbols have zero as the latter.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,13 +124,17 @@ def _symbol_rows(window: int):
                 symbols = interior_symbols(names, document, window)
                 before = np.searchsorted(symbols.document, np.arange(len(sizes)))
                 position = np.arange(len(symbols.name)) - before[symbols.document]
-                whole = np.zeros(len(names) + 1, np.uint64)
                 place = np.arange(len(names)) - begins[document]
-                np.cumsum(mix(names) * powers(_BASES[0], len(names))[place], out=whole[1:])
                 long = np.flatnonzero(sizes >= window)
+                whole = []
+                for base in _BASES:
+                    sums = np.zeros(len(names) + 1, np.uint64)
+                    np.cumsum(mix(names ^ base) * powers(base, len(names))[place], out=sums[1:])
+                    whole.append(mix(sums[begins[long + 1]] - sums[begins[long]]))
                 at = begin + np.concatenate([symbols.document, long])
                 yield _batch(doc_id=doc_ids[at], row_key=keys[at],
-                             symbol=np.concatenate([symbols.name, mix(whole[begins[long + 1]] - whole[begins[long]])]).view(np.int64),
+                             symbol=np.concatenate([symbols.name, whole[0]]).view(np.int64),
+                             second=np.concatenate([np.zeros(len(symbols.name), np.uint64), whole[1]]).view(np.int64),
                              position=np.concatenate([position, np.full(len(long), -1)]).astype(np.int32))
     return rows
 
@@ -191,9 +198,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("_row_key").alias("row_key"), "text")
     symbols = write_through(texts.mapInArrow(
-        _symbol_rows(window), "doc_id long, row_key long, symbol long, position int"), "symbols")
-    shared = symbols.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("top")).where("low < top")
-    found = symbols.join(shared, "symbol").groupBy("row_key").agg(
+        _symbol_rows(window), "doc_id long, row_key long, symbol long, second long, position int"), "symbols")
+    shared = symbols.groupBy("symbol", "second").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("top")).where("low < top")
+    found = symbols.join(shared, ["symbol", "second"]).groupBy("row_key").agg(
         F.max((F.col("position") < 0) & (F.col("doc_id") > F.col("low"))).alias("copy"),
         F.collect_set(F.when(F.col("position") >= 0, F.col("position"))).alias("shared"))
     found = write_through(found, "shared-symbols")
