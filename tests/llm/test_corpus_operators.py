@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import tempfile
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,10 @@ def test_repeated_passages_are_cut(docs, none):
     assert set(found.columns) == set(docs.columns) | {"n_removed"}
     assert _sorted((r.doc_id, r.n_words, r.n_removed, b" ".join((r.text or "").encode().split()).decode()) for r in found.collect()) == _sorted(expected)
     assert any(e[2] for e in expected) and repeats.remove_repeats(none).count() == 0
+    clashing = docs.select("doc_id", "text", *[F.lit(i).alias(name) for i, name in enumerate(("row_key", "record", "starts", "copy", "cut", "low", "a.b"))])
+    again = repeats.remove_repeats(clashing)
+    assert again.columns == [*clashing.columns, "n_words", "n_removed"]
+    assert _sorted((r.doc_id, r.n_removed, r["a.b"], r.row_key) for r in again.collect()) == _sorted((e[0], e[2], 6, 0) for e in expected)
 
 
 def test_whole_copies_are_confirmed_by_a_second_name(monkeypatch):
@@ -100,21 +105,38 @@ def test_simhash_groups_match_all_pairs(docs, none):
     assert simhash.near_duplicates(none).count() == 0 and simhash.keep_one_of_each_group(docs).columns == docs.columns
 
 
-def test_large_simhash_shards_are_searched_in_parts(spark):
-    codes = spark.range(1000).select(F.col("id").alias("member"), F.col("id").alias("code"))
-    groups = {}
-    for r in simhash._searches(codes, [-1 << 32, (1 << 32) - 1], 300).collect():
-        groups.setdefault((r.mask, r.part), set()).add(r.member)
-    assert max(map(len, groups.values())) <= 300
-    assert len({(a, b) for g in groups.values() for a in g for b in g if a < b}) == 1000 * 999 // 2
+def test_large_simhash_shards_are_cut_by_further_bits(spark):
+    base = [_random.getrandbits(64) for _ in range(40)]
+    codes = sorted({c ^ sum(1 << b for b in _random.sample(range(64), k)) for c in base for k in range(9)})
+    table = spark.createDataFrame([(i, c - (1 << 64) if c >> 63 else c) for i, c in enumerate(codes)], "member long, code long")
+    near = {(a, b) for a in range(len(codes)) for b in range(a) if (codes[a] ^ codes[b]).bit_count() <= 4}
+    for most in (1 << 15, 3):
+        groups = {}
+        for r in simhash._shards(table, 4, most).collect():
+            groups.setdefault((r.mask, r.part), set()).add(r.member)
+        assert near <= {(a, b) for g in groups.values() for a in g for b in g if a > b}
+        assert sum(map(len, groups.values())) <= len(codes) * (5 if most > 3 else 25)
 
 
-def test_bk_tree_finds_all_within_radius():
-    codes = [_random.getrandbits(64) for _ in range(60)]
-    codes += [c ^ (1 << _random.randrange(64)) ^ (1 << _random.randrange(64)) for c in codes]
-    tree = simhash.BKTree()
-    for i, code in enumerate(codes):
-        assert sorted(tree.add_near(code, i, 4)) == [j for j in range(i) if (code ^ codes[j]).bit_count() <= 4]
+def test_simhash_rows_grow_with_a_group_of_near_copies(spark):
+    def rows(n):  # n fingerprints that differ in their last 13 bits only
+        return simhash._shards(spark.range(n).select(F.col("id").alias("member"), F.col("id").alias("code")), 4, 1 << 15).count()
+
+    assert rows(5000) == 5 * rows(1000) == 25_000
+
+
+def test_bk_tree_groups_equal_those_of_all_pairs():
+    codes = [_random.getrandbits(64) for _ in range(150)]
+    for _ in range(6):
+        codes += [c ^ sum(1 << b for b in _random.sample(range(64), _random.randint(1, 6))) for c in _random.sample(codes, 100)]
+    codes = np.array(sorted(set(codes)), np.uint64)
+    for radius in (1, 4, 7):
+        near = np.bitwise_count(codes[:, None] ^ codes) <= radius
+        group = np.arange(len(codes))
+        while (found := np.where(near, group, len(codes)).min(axis=1)).tolist() != group.tolist():
+            group = found
+        for leaf in (2, 32):
+            assert simhash.BKTree(codes, leaf).groups(radius).tolist() == group.tolist()
 
 
 def test_token_ids_equal_the_library(docs, none):
@@ -139,6 +161,36 @@ def test_reordered_benchmark_passages_are_found(spark, none):
     assert tiling.contaminated(none, items).count() == tiling.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_tiles_are_the_longest_matches():
+    for _ in range(60):
+        passage, text = ([_random.choice("abc") for _ in range(_random.randint(1, n))] for n in (30, 60))
+        used, expected = (set(), set()), []
+        while True:  # plain search for the longest free match, the first in the passage, then in the text
+            best = (2,)
+            for a in range(len(passage)):
+                for b in range(len(text)):
+                    n = 0
+                    while a + n < len(passage) and b + n < len(text) and passage[a + n] == text[b + n] and a + n not in used[0] and b + n not in used[1]:
+                        n += 1
+                    best = max(best, (n, -a, -b))
+            if best[0] < 3:
+                break
+            n, a, b = best[0], -best[1], -best[2]
+            used[0].update(range(a, a + n)), used[1].update(range(b, b + n))
+            expected.append((n, a, b))
+        found = tiling.tile(*(np.array([ord(c) for c in x], np.uint64) for x in (passage, text)), 3)
+        assert [t[0] for t in found] == [t[0] for t in expected] and found[:1] == expected[:1]
+        assert all(passage[a:a + n] == text[b:b + n] for n, a, b in found)
+
+
+def test_a_million_equal_words_are_compared_in_little_memory(spark):
+    tracemalloc.start()
+    same = np.full(1_000_000, 7, np.uint64)
+    assert tiling.tile(same[:400], same, 5) == [(400, 0, 0)]
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_quality_model_separates_held_out_texts(spark, none):
     bad = lambda: " ".join(w.upper() + "!!" if _random.random() < 0.8 else w for w in _words(60))
     rows = [(i, bad() if i % 4 == 0 else " ".join(_words(60))) for i in range(400)] + [(None, "x"), (900, None), (901, "")]
@@ -155,7 +207,7 @@ def test_quality_model_separates_held_out_texts(spark, none):
 def test_shards_hold_every_record_once(spark, docs, none):
     folder = tempfile.mkdtemp(prefix="tidemark-shards-")
     shards.write_shards(docs, f"{folder}/a", 7, bucket_bytes=4000)
-    found = shards.read_shards(spark, f"{folder}/a").collect()
+    found = shards.read_shards(spark, f"{folder}/a", docs.schema).collect()
     assert _sorted((r.doc_id, r.text) for r in found) == _sorted((i, t) for i, t, *_ in ROWS)
     for shard in range(7):
         slots = sorted(r.slot for r in found if r.shard == shard)
@@ -163,6 +215,10 @@ def test_shards_hold_every_record_once(spark, docs, none):
     moved = spark.range(2000).select(shards.shard_of("id", 7).alias("now"), shards.shard_of("id", 8).alias("then")).collect()
     assert all(r.then in (r.now, 7) for r in moved) and min(Counter(r.now for r in moved).values()) > 200
     shards.write_shards(none, f"{folder}/b", 7)
+    assert shards.read_shards(spark, f"{folder}/b", none.schema).count() == 0
+    # Another split of the same rows gives the same order.
+    shards.write_shards(docs.repartition(3, "text"), f"{folder}/c", 7, bucket_bytes=4000)
+    assert _sorted(found) == _sorted(shards.read_shards(spark, f"{folder}/c", docs.schema).collect())
 
 
 def test_archive_gives_back_every_page(spark):

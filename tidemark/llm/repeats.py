@@ -194,28 +194,30 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed")
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("_row_key").alias("row_key"), "text")
+    # The row as one column, so that no name of its own can clash.
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text",
+                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("record"))
+    texts = keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "row_key", "text")
+    row = ["doc_id", "row_key"]
     symbols = write_through(texts.mapInArrow(
         _symbol_rows(window), "doc_id long, row_key long, symbol long, second long, position int"), "symbols")
     shared = symbols.groupBy("symbol", "second").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("top")).where("low < top")
-    found = symbols.join(shared, ["symbol", "second"]).groupBy("row_key").agg(
+    found = symbols.join(shared, ["symbol", "second"]).groupBy(*row).agg(
         F.max((F.col("position") < 0) & (F.col("doc_id") > F.col("low"))).alias("copy"),
         F.collect_set(F.when(F.col("position") >= 0, F.col("position"))).alias("shared"))
     found = write_through(found, "shared-symbols")
     # A copy of a whole document needs no closer look: all its words go, and the first copy has the same windows.
     # All others are looked at, since a window in a long run of one word has no interior symbol.
-    windows = write_through(texts.join(found, "row_key", "left").where("copy IS NULL OR NOT copy").select(
-        "doc_id", "row_key", "text", F.coalesce("shared", F.array().cast("array<int>")).alias("shared")).mapInArrow(
+    windows = write_through(texts.join(found, row, "left").where("copy IS NULL OR NOT copy").select(
+        *row, "text", F.coalesce("shared", F.array().cast("array<int>")).alias("shared")).mapInArrow(
         _window_rows(window), "doc_id long, row_key long, one long, two long, start int"), "windows")
     # Written first, so that the join is free to split a window that very many documents share.
     first = write_through(windows.groupBy("one", "two").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("top")).where("low < top"), "repeated-windows")
-    cuts = windows.join(first, ["one", "two"]).where("doc_id > low").groupBy("row_key").agg(
-        F.collect_set("start").alias("_starts"), F.lit(False).alias("_copy")).union(
-        found.where("copy").select("row_key", F.array().cast("array<int>"), F.lit(True)))
-    cuts = write_through(cuts.withColumnRenamed("row_key", "_row_key"), "cuts")
+    cuts = windows.join(first, ["one", "two"]).where("doc_id > low").groupBy(*row).agg(
+        F.collect_set("start").alias("starts"), F.lit(False).alias("copy")).union(
+        found.where("copy").select(*row, F.array().cast("array<int>"), F.lit(True)))
+    cuts = write_through(cuts, "cuts")
 
     @pandas_udf("n_words long, n_removed long, text string")
     def cut(texts: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.DataFrame:
@@ -229,9 +231,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 rows.append(cut_words(text, none if at is None else at, window))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    kept = keyed.join(cuts, "_row_key", "left").withColumn("_cut", cut("text", "_starts", "_copy"))
-    return kept.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                       "_cut.n_words", "_cut.n_removed")
+    kept = keyed.join(cuts, row, "left").select("record", cut("text", "starts", "copy").alias("cut"))
+    return kept.select(*[F.col("cut.text" if c == "text" else f"record.`{c}`").alias(c) for c in docs.columns],
+                       "cut.n_words", "cut.n_removed")
 
 
 def repeated_passages(spark, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.llm.storage import parts_for, shared_folder
 
@@ -40,12 +41,15 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     buckets = -(-parts_for(docs, "text", bucket_bytes) // shards)
     key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     draw = F.xxhash64(F.lit(seed + 1), "doc_id", "text")
-    scattered = docs.select(shard_of(key, shards, seed).alias("shard"), F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket"),
-                            F.xxhash64(F.lit(seed + 2), draw).alias("draw"), F.struct(*map(_quoted, docs.columns)).alias("record"))
-    # A fixed order first, so that the seed alone decides; shuffle() is a Fisher-Yates shuffle.
-    filled = scattered.repartition(shards * buckets, "shard", "bucket").groupBy("shard", "bucket").agg(
+    number = shard_of(key, shards, seed) * buckets + F.pmod(draw, F.lit(buckets)).cast("int")
+    scattered = docs.select(number.alias("number"), F.xxhash64(F.lit(seed + 2), draw).alias("draw"),
+                            F.struct(*map(_quoted, docs.columns)).alias("record"))
+    # Each bucket has a task of its own and starts in a fixed order, so that the seed alone decides, not how the input
+    # was split; shuffle() is a Fisher-Yates shuffle.
+    filled = scattered.repartitionById(shards * buckets, "number").groupBy("number").agg(
         F.shuffle(F.sort_array(F.collect_list(F.struct("draw", "record"))), F.lit(seed)).alias("records"))
-    (filled.select("shard", "bucket", F.posexplode("records").alias("place", "item")).select("shard", "bucket", "place", "item.record.*")
+    (filled.select(F.floor(F.col("number") / buckets).cast("int").alias("shard"), (F.col("number") % buckets).alias("bucket"),
+                   F.posexplode("records").alias("place", "item")).select("shard", "bucket", "place", "item.record.*")
      .write.partitionBy("shard").option("compression", "zstd").parquet(path))
 
 
@@ -53,9 +57,14 @@ def _quoted(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The written records with ``shard`` and ``slot``, their place in it from 0 without gaps."""
-    written = spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The written records with ``shard`` and ``slot``, their place in it from 0 without gaps.
+
+    ``schema`` is that of the table they were written from; without records the result is empty.
+    """
+    own = [field for field in schema if field.name not in ("shard", "bucket", "place")]
+    places = [StructField(name, IntegerType()) for name in ("bucket", "place", "shard")]
+    written = spark.read.schema(StructType(own + places)).parquet(path)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     begins = written.groupBy("shard", "bucket").agg(F.count("*").alias("rows")).select(
         "shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("begin"))
@@ -68,7 +77,7 @@ def shuffled_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
     path = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
     write_shards(docs, path, shards)
     text = F.coalesce("text", F.lit(""))
-    return read_shards(spark, path).select(
+    return read_shards(spark, path, docs.schema).select(
         "doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         shard_of(F.xxhash64("doc_id"), shards + 1).alias("grown_shard"))

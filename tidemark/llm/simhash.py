@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
-from math import comb
 
 import numpy as np
 import pandas as pd
@@ -17,10 +15,9 @@ from tidemark.llm.components import linked_groups
 from tidemark.llm.storage import ship_package, write_through
 
 _BITS = 64
-# Fingerprints that share a shard by chance alone, on average, at most.
-_CHANCE_MEMBERS = 32
-# Fingerprints that one task searches together, about.
-_SEARCH_ROWS = 8192
+# Fingerprints that one BK-tree holds, unless they still agree after all cuts.
+_SHARD_ROWS = 1 << 15
+_CUTS = 2
 
 
 def fingerprint_text(text: str | None, shingle_words: int) -> int:
@@ -58,103 +55,126 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
 
 
 class BKTree:
-    """Fingerprints arranged by Hamming distance: a child hangs on the edge that is its distance to the parent."""
+    """Distinct fingerprints arranged by Hamming distance: a child holds those at one distance from its parent's pivot.
 
-    def __init__(self):
-        self.root = None
+    Every node is a stretch of ``order``; small ones are leaves. Searches take many fingerprints down the tree at once.
+    """
 
-    def add_near(self, code: int, member: int, radius: int) -> list[int]:
-        """Members within ``radius`` bits of ``code``, which then joins the tree itself."""
-        if self.root is None:
-            self.root = (code, member, {})
-            return []
-        near, waiting = [], [self.root]
+    def __init__(self, codes: np.ndarray, leaf: int = 32):
+        self.codes, self.order = codes, np.arange(len(codes))
+        self.nodes: list[tuple[int, int, list[tuple[int, int]]]] = []  # begin, end, children as (distance, node)
+        waiting = [(0, len(codes), None)]
+        while waiting:
+            begin, end, edge = waiting.pop()
+            children: list[tuple[int, int]] = []
+            if edge is not None:
+                edge[0].append((edge[1], len(self.nodes)))
+            self.nodes.append((begin, end, children))
+            if end - begin <= leaf:
+                continue
+            own = self.order[begin:end]
+            distance = np.bitwise_count(codes[own] ^ codes[own[0]])
+            by_distance = np.argsort(distance, kind="stable")
+            self.order[begin:end], distance = own[by_distance], distance[by_distance]
+            cuts = [*np.flatnonzero(np.diff(distance)) + 1, end - begin]
+            waiting.extend((begin + a, begin + b, (children, int(distance[a]))) for a, b in zip(cuts, cuts[1:]))
+
+    def groups(self, radius: int) -> np.ndarray:
+        """For each fingerprint the first of its group: those linked by steps of at most ``radius`` bits.
+
+        A subtree that lies in one group has nothing to tell to fingerprints of the same group, so they skip it.
+        """
+        group = np.arange(len(self.codes))
+
+        def link(ones: np.ndarray, others: np.ndarray) -> None:
+            nonlocal group
+            pairs = np.unique(np.stack([group[ones], group[others]]), axis=1)
+            pairs = pairs[:, pairs[0] != pairs[1]]
+            if pairs.size:
+                for a, b in pairs.T.tolist():
+                    while group[a] != a:
+                        a = group[a]
+                    while group[b] != b:
+                        b = group[b]
+                    group[max(a, b)] = min(a, b)
+                while (top := group[group]).tobytes() != group.tobytes():
+                    group = top
+
+        # Neighbours of the pivots first: they join most of a group of near copies.
+        beside = [(begin, begin + 1, b) for begin, _, children in self.nodes if children
+                  for distance, child in children if distance <= radius for b in range(*self.nodes[child][:2])]
+        if beside:
+            pivots, _, near = np.array(beside).T
+            link(self.order[pivots], self.order[near])
+        waiting = [(0, np.arange(len(self.codes)))]
         while waiting:
-            other, its_member, children = waiting.pop()
-            distance = (code ^ other).bit_count()
-            if distance <= radius:
-                near.append(its_member)
-            for edge, child in children.items():
-                if distance - radius <= edge <= distance + radius:
-                    waiting.append(child)
-        node = self.root
-        while True:
-            distance = (code ^ node[0]).bit_count()
-            if distance not in node[2]:
-                node[2][distance] = (code, member, {})
-                return near
-            node = node[2][distance]
-
-
-def _links_within(codes: list[int], members: list[int], radius: int) -> list[tuple[int, int]]:
-    """Links that join the shard's fingerprints into the same groups as all pairs within ``radius`` would."""
-    tree, parent, links = BKTree(), list(range(len(codes))), []
-
-    def top(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
-    for i, code in enumerate(codes):
-        for j in tree.add_near(code, i, radius):
-            a, b = top(i), top(j)
-            if a != b:
-                parent[a] = b
-                links.append((members[i], members[j]))
-    return links
-
-
-def _masks(count: int, radius: int) -> list[int]:
-    """Bit masks such that fingerprints within ``radius`` bits agree under at least one of them.
-
-    The bits are cut into blocks. ``radius`` differing bits touch at most so many blocks, so the others agree.
-    More fingerprints get masks of more bits, so that a shard holds few of them by chance.
+            node, asking = waiting.pop()
+            begin, end, children = self.nodes[node]
+            own = self.order[begin:end]
+            if (group[own] == group[own[0]]).all():
+                asking = asking[group[asking] != group[own[0]]]
+            if not len(asking):
+                continue
+            against = own[:1] if children else own
+            distance = np.bitwise_count(self.codes[asking, None] ^ self.codes[against]).astype(np.int16)
+            row, column = np.nonzero(distance <= radius)
+            link(asking[row], against[column])
+            waiting.extend((child, asking[np.abs(distance[:, 0] - edge) <= radius]) for edge, child in children)
+        return group
+
+
+def _masks(fixed: int, radius: int) -> list[int]:
+    """Bit masks that add one block of the other bits to ``fixed``.
+
+    There is one block more than differing bits, so fingerprints within ``radius`` bits that agree under ``fixed``
+    also agree under at least one of the masks.
     """
-    blocks = radius + 1
-    while blocks < 2 * radius + 2 and count > _CHANCE_MEMBERS * 2 ** (_BITS // blocks * (blocks - radius)):
-        blocks += 1
-    edges = [_BITS * i // blocks for i in range(blocks + 1)]
-    parts = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    masks = [sum(kept) for kept in combinations(parts, blocks - radius)]
-    assert len(masks) == comb(blocks, radius)
-    return masks
+    free = [bit for bit in range(_BITS) if not fixed >> bit & 1]
+    edges = [len(free) * i // (radius + 1) for i in range(radius + 2)]
+    return [fixed | sum(1 << bit for bit in free[a:b]) for a, b in zip(edges, edges[1:])]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << _BITS) if mask >> (_BITS - 1) else mask
 
 
-def _searches(codes: DataFrame, masks: list[int], most: int) -> DataFrame:
+def _shards(codes: DataFrame, radius: int, most: int) -> DataFrame:
     """Columns ``mask``, ``part``, ``code`` and ``member``; rows that agree in the first two are searched together.
 
-    Fingerprints that agree under one mask are a shard. One of over ``most`` rows is cut into blocks, and each two
-    blocks are searched together, so that any two fingerprints of a shard still meet.
+    Every fingerprint is copied once for each of ``radius + 1`` masks, however many there are. Shards of over ``most``
+    are cut again by masks that fix more bits, up to ``_CUTS`` times in all, so that any two near fingerprints still meet.
     """
-    shards = codes.select("member", "code", F.posexplode(F.array(*map(F.lit, masks))).alias("mask", "bits")).select(
-        F.col("mask").cast("long").alias("mask"), F.col("code").bitwiseAND(F.col("bits")).alias("part"), "code", "member")
-    # Blocks of a third of ``most`` leave room for uneven ones.
-    large = shards.groupBy("mask", "part").count().where(F.col("count") > most).select(
-        "mask", "part", F.ceil(F.col("count") * 3 / most).alias("blocks"))
-    block = F.pmod(F.xxhash64("code"), "blocks")
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != F.col("block"))
-    pairs = F.transform(others, lambda other: F.least(other, "block") * F.col("blocks") + F.greatest(other, "block"))
-    return shards.join(F.broadcast(large), ["mask", "part"], "left").withColumn("block", block).withColumn(
-        "pair", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long"))))).select(
-        (F.col("mask") + F.col("pair") * len(masks)).alias("mask"), "part", "code", "member")
+    zero = F.lit(0).cast("long")
+    shards, masks = codes.select(zero.alias("mask"), zero.alias("part"), "code", "member"), [0]
+    for cut in range(_CUTS):
+        finer = {mask: _masks(mask, radius) for mask in masks}
+        choice = F.create_map(*[x for mask, more in finer.items() for x in (F.lit(_signed(mask)).cast("long"), F.array(
+            *[F.lit(_signed(m)).cast("long") for m in more]))])[F.col("mask")]
+        if cut:
+            large = shards.groupBy("mask", "part").count().where(F.col("count") > most).select("mask", "part", F.lit(True).alias("large"))
+            shards = shards.join(large, ["mask", "part"], "left")
+            choice = F.when(F.col("large"), choice).otherwise(F.array("mask"))
+        shards = shards.select(F.explode(choice).alias("mask"), "code", "member").select(
+            "mask", F.col("code").bitwiseAND(F.col("mask")).alias("part"), "code", "member")
+        masks = [m for more in finer.values() for m in more]
+    return shards
 
 
 def near_links(codes: DataFrame, radius: int) -> DataFrame:
     """Links (``a``, ``b``) between the rows of ``codes`` (``member``, ``code``, both long; codes distinct).
 
     They connect the same groups as all pairs of fingerprints that differ in at most ``radius`` bits. Shards
-    hold the fingerprints that agree under one mask; each shard has its own BK-tree, a large one several.
+    hold the fingerprints that agree under one mask, and each shard has its own BK-tree.
     """
-    masks = [m - (1 << 64) if m >> 63 else m for m in _masks(codes.count(), radius)]
-    searches = _searches(codes, masks, _SEARCH_ROWS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, members in _runs(batches):
             if len(codes) > 1:
-                if links := _links_within(codes.view(np.uint64).tolist(), members.tolist(), radius):
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
+                first = members[BKTree(codes.view(np.uint64)).groups(radius)]
+                linked = first != members
+                yield pa.RecordBatch.from_arrays([pa.array(members[linked]), pa.array(first[linked])], names=["a", "b"])
 
-    return (searches.repartition("mask", "part").sortWithinPartitions("mask", "part", "code")
+    return (_shards(codes, radius, _SHARD_ROWS).repartition("mask", "part").sortWithinPartitions("mask", "part", "code")
             .mapInArrow(search, "a long, b long"))
 
 

@@ -57,10 +57,10 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Give this package to all executors, once per application, as a zip file from the driver.
 
-    Also keeps the batches that go to Python small, unless the session names a size: texts are long rows.
+    Also makes the batches that go to Python small for this session, unless it names a size itself: texts are long rows.
     """
     context = spark.sparkContext
-    if spark.conf.get(_BATCH_ROWS) == "10000":  # Spark's default
+    if _BATCH_ROWS not in spark.conf.getAll:
         spark.conf.set(_BATCH_ROWS, "1000")
     if context.applicationId not in _shipped:
         package = Path(__file__).parents[1]

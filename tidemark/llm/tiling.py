@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tidemark.llm.storage import ship_package
-from tidemark.llm.words import mix, named_words
+from tidemark.llm.words import inverse, mix, named_words, powers
 
 _SEED = np.uint64(0xC2B2AE3D27D4EB4F)
 _BLOCK_BYTES = 8 << 20
@@ -38,58 +38,50 @@ def _run_names(names: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _longest_matches(passage: list, text: list, used_passage: bytearray, used_text: bytearray, length: int) -> list:
-    """Unmarked shared runs of at least ``length`` words, found by running Karp-Rabin, each as long as it goes."""
-    places = defaultdict(list)
-    for words, used, found in ((text, used_text, places), (passage, used_passage, None)):
-        matches, value, free = [], 0, 0
-        top = pow(_BASE, length - 1, _MODULUS)
-        for end, word in enumerate(words):
-            if used[end]:
-                value = free = 0
-                continue
-            if free >= length:
-                value -= words[end - length] * top
-            value = (value * _BASE + word) % _MODULUS
-            free += 1
-            if free < length:
-                continue
-            start = end - length + 1
-            if found is not None:
-                found[value].append(start)
+class _Words:
+    """Word names with running sums, so that a window of any length has its Karp-Rabin name at once."""
+
+    def __init__(self, names: np.ndarray, used: np.ndarray | None = None):
+        self.names, self.used = names, np.zeros(len(names), bool) if used is None else used
+        self.sums = np.zeros(len(names) + 1, np.uint64)
+        np.cumsum(mix(names ^ _SEED) * powers(_SEED, len(names)), out=self.sums[1:])
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and names of the windows of ``length`` words without a used one."""
+        marks = np.concatenate([[0], np.cumsum(self.used)])
+        starts = np.flatnonzero(marks[length:] == marks[:len(marks) - length])
+        return starts, (self.sums[starts + length] - self.sums[starts]) * powers(inverse(_SEED), len(self.names) + 1)[starts]
+
+
+def tile(passage: np.ndarray, text: np.ndarray, shortest: int, gaps: np.ndarray | None = None) -> list[tuple[int, int, int]]:
+    """Tiles as (length, place in ``passage``, place in ``text``), the longest first; none overlap.
+
+    A shared window holds shared windows of every smaller length, so halving finds the longest one. All work is on
+    arrays of one entry a word, however often a word repeats. No tile touches words of ``text`` that ``gaps`` marks.
+    """
+    one, other, tiles = _Words(passage), _Words(text, gaps), []
+    longest = min(len(passage), len(text))
+    while longest >= shortest:
+        low = shortest - 1
+        while low < longest:
+            middle = (low + longest + 1) // 2
+            low, longest = (middle, longest) if np.isin(other.windows(middle)[1], one.windows(middle)[1]).any() else (low, middle - 1)
+        if longest < shortest:
+            break
+        (starts, names), (places, found) = one.windows(longest), other.windows(longest)
+        shared = np.isin(found, names)
+        found, first = np.unique(found[shared], return_index=True)
+        places = dict(zip(found.tolist(), places[shared][first].tolist()))
+        before = len(tiles)
+        for a, name in zip(starts.tolist(), names.tolist()):
+            b = places.get(name)
+            if b is None or one.used[a:a + longest].any() or other.used[b:b + longest].any():
                 continue
-            for other in places.get(value, ()):
-                if passage[start:end + 1] == text[other:other + length]:
-                    a, b = end + 1, other + length
-                    while a < len(passage) and b < len(text) and passage[a] == text[b] and not used_passage[a] and not used_text[b]:
-                        a, b = a + 1, b + 1
-                    matches.append((a - start, start, other))
-    return matches
-
-
-_BASE, _MODULUS = 1_000_003, (1 << 61) - 1
-
-
-def tile(passage: list[int], text: list[int], shortest: int) -> list[tuple[int, int, int]]:
-    """Tiles as (length, place in ``passage``, place in ``text``), the longest first; none overlap."""
-    used_passage, used_text, tiles = bytearray(len(passage)), bytearray(len(text)), []
-    length = max(shortest, len(passage) // 2)
-    while length >= shortest:
-        matches = _longest_matches(passage, text, used_passage, used_text, length)
-        longest = max(matches, default=(0,))[0]
-        if longest > 2 * length:  # mark the very long ones first
-            length = longest
-            continue
-        for size, a, b in sorted(matches, key=lambda m: (-m[0], m[1], m[2])):
-            if not any(used_passage[a:a + size]) and not any(used_text[b:b + size]):
-                used_passage[a:a + size] = used_text[b:b + size] = b"\1" * size
-                tiles.append((size, a, b))
-        if length == shortest:
-            # A match that a longer tile cut short may still have a free rest.
-            if not any(m for m in _longest_matches(passage, text, used_passage, used_text, shortest)):
-                break
-        else:
-            length = max(shortest, length // 2)
+            if (passage[a:a + longest] == text[b:b + longest]).all():
+                one.used[a:a + longest] = other.used[b:b + longest] = True
+                tiles.append((longest, a, b))
+        if len(tiles) == before:  # different words with one name
+            longest -= 1
     return tiles
 
 
@@ -114,42 +106,45 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, lea
 
 
 def _compare(docs: DataFrame, items: list, id_type: DataType, seed_words: int, least_cover: float) -> DataFrame:
-    passages, seeds, owners = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    passages, runs = [], []
     if items:
-        for first, names, begins in named_words(_plain(pa.array([x["text"] for x in items], pa.string()))):
-            for i, (a, b) in enumerate(zip(begins, begins[1:])):
-                passages.append(names[a:b])
-                seeds.append(np.unique(_run_names(names[a:b], seed_words)))
-                owners.append(np.full(len(seeds[-1]), first + i))
-    seeds, owners = np.concatenate(seeds), np.concatenate(owners)
-    order = np.argsort(seeds, kind="stable")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        ([x["item_id"] for x in items], passages, seeds[order], owners[order]))
+        for _, names, begins in named_words(_plain(pa.array([x["text"] for x in items], pa.string()))):
+            passages.extend(names[a:b] for a, b in zip(begins, begins[1:]))
+    runs = [_run_names(p, seed_words) for p in passages]
+    seeds, numbers = np.unique(np.concatenate([np.zeros(0, np.uint64), *runs]), return_inverse=True)
+    runs = np.split(numbers, np.cumsum([len(r) for r in runs]))[:len(runs)]  # the number of each passage's seeds, in order
+    owners = defaultdict(list)
+    for item, own in enumerate(runs):
+        for seed in np.unique(own).tolist():
+            owners[seed].append(item)
+    shared = docs.sparkSession.sparkContext.broadcast(([x["item_id"] for x in items], passages, runs, seeds, dict(owners)))
 
     arrow_type = to_arrow_type(id_type)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, passages, seeds, owners = shared.value
+        item_ids, passages, runs, seeds, owners = shared.value
         for batch in batches:
             rows = []
             for first, names, begins in named_words(_plain(batch.column(1))):
-                runs = _run_names(names, seed_words)
-                low = np.searchsorted(seeds, runs)
-                hits = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == runs) if len(seeds) else low[:0]
+                own = _run_names(names, seed_words)
+                number = np.searchsorted(seeds, own)
+                hits = np.flatnonzero(seeds[np.minimum(number, len(seeds) - 1)] == own) if len(seeds) else number[:0]
                 document = np.searchsorted(begins, hits, "right") - 1
                 inside = hits + seed_words <= begins[document + 1]
-                near = defaultdict(list)
-                for at, doc in zip(hits[inside].tolist(), document[inside].tolist()):
-                    i = int(low[at])
-                    while i < len(seeds) and seeds[i] == runs[at]:
-                        near[doc, int(owners[i])].append(at)
-                        i += 1
-                for (doc, item), places in near.items():
-                    passage = passages[item].tolist()
-                    tiles = tile(passage, _around(names, places, seed_words), seed_words)
-                    cover = sum(t[0] for t in tiles) / len(passage)
-                    if cover >= least_cover:
-                        rows.append((batch.column(0)[first + doc].as_py(), item_ids[item], len(tiles), cover))
+                hits, document = hits[inside], document[inside]
+                cuts = np.flatnonzero(np.diff(document)) + 1
+                for places in np.split(hits, cuts) if len(hits) else ():
+                    doc = int(np.searchsorted(begins, places[0], "right")) - 1
+                    held = np.unique(number[places])
+                    for item in sorted({item for seed in held.tolist() for item in owners[seed]}):
+                        # Tiles consist of shared seeds, so these bound what they can cover.
+                        size = len(passages[item])
+                        if _covered(np.flatnonzero(np.isin(runs[item], held)), seed_words).size < least_cover * size:
+                            continue
+                        tiles = tile(passages[item], *_around(names, places[np.isin(number[places], runs[item])], seed_words))
+                        cover = sum(t[0] for t in tiles) / size
+                        if cover >= least_cover:
+                            rows.append((batch.column(0)[first + doc].as_py(), item_ids[item], len(tiles), cover))
             if rows:
                 doc_ids, items, tiles, cover = zip(*rows)
                 yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(items, arrow_type), pa.array(tiles), pa.array(cover)],
@@ -159,18 +154,21 @@ def _compare(docs: DataFrame, items: list, id_type: DataType, seed_words: int, l
         compare, f"doc_id long, item_id {id_type.simpleString()}, tiles long, cover double")
 
 
-def _around(names: np.ndarray, places: list[int], length: int) -> list[int]:
-    """The words of the shared runs that start at ``places``; separate stretches stay apart.
+def _covered(places: np.ndarray, length: int) -> np.ndarray:
+    """Places of all words in the runs of ``length`` words that start at ``places``."""
+    return np.unique((places[:, None] + np.arange(length)).ravel())
+
+
+def _around(names: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """The words of the shared runs that start at ``places``, the run length, and marks for the gaps between stretches.
 
     No tile reaches beyond them: every run of ``length`` words in a tile is a shared one.
     """
-    words, end = [], -1
-    for at in sorted(set(places)):
-        if at > end >= 0:
-            words.append(-1 - at)
-        words.extend(names[max(at, end):at + length].tolist())
-        end = at + length
-    return words
+    words = _covered(places, length)
+    breaks = np.flatnonzero(np.diff(words) > 1) + 1
+    gaps = np.zeros(len(words) + len(breaks), bool)
+    gaps[breaks + np.arange(len(breaks))] = True
+    return np.insert(names[words], breaks, 0), length, gaps
 
 
 def benchmark_leaks(spark, tables_dir: str) -> DataFrame:
