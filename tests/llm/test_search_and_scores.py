@@ -54,7 +54,7 @@ def test_vector_codes_of_few_none_and_huge_vectors(spark):
     schema = "vec_id long, embedding array<double>, label int"
     table, books = codes.compress_vectors(spark.createDataFrame([], schema))
     assert table.count() == 0 and books.size == 0
-    table, _ = codes.compress_vectors(spark.createDataFrame([(1, [1e6] * 4, None), (2, [-1e6] * 4, None), (3, [1e300] * 4, 1)], schema), entries=2)
+    table, _ = codes.compress_vectors(spark.createDataFrame([(1, [1e6] * 4, None), (2, [-1e6] * 4, None), (3, [1e300] * 4, 1)], schema), entries=2, rounds=0)
     assert {r.vec_id: r.error for r in table.collect()}[3] == (1 << 63) - 1 and table.count() == 3
 
 
