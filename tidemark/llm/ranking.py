@@ -80,7 +80,8 @@ class DocumentTree:
             self._grow(0, len(order), 0)
         highest = np.stack([held[:, a:b].max(axis=1) for a, b in zip(self.begin, self.end)], axis=1) if order else held
         shortest = np.array([lengths[a:b].min() for a, b in zip(self.begin, self.end)], np.int64)
-        self.bounds, self.scores = _term_scores(highest, shortest), _term_scores(held, lengths)
+        self.bounds, self.scores = _term_scores(highest, shortest), np.zeros_like(held)
+        self.scores[column, place[document]] = _term_scores(counts, lengths[place[document]])
 
     def _grow(self, begin: int, end: int, depth: int) -> None:
         """Add the subtree of the documents from ``begin`` to ``end``, which agree in ``depth`` terms."""
