@@ -1,25 +1,51 @@
-"""Café, auto-center and merchandise queries against SQL and plain Python, and both of their jobs."""
+"""Café, auto-center and merchandise queries against plain Python, their jobs and the weekly close."""
 
 from __future__ import annotations
 
+import glob
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same
-from tidemark.plans import reports, shops, shops_sql
-from tidemark.plans.reconciliation import ReconciliationModels
+from tidemark.plans import reports, shops, weekly_close
+from tidemark.plans.reconciliation import CHECKS, ReconciliationModels
 from tidemark.sources import warehouse
 
 
-@pytest.mark.parametrize("query, sql", [
-    (shops.stg_auto_lines, shops_sql.WORK_ORDER_LINES),
-    (shops.recon_auto_parts_vs_inventory, shops_sql.PARTS_BILLED_AND_ISSUED),
-    (shops.shop_department_sales, shops_sql.SHOP_SALES)])
-def test_same_as_sql(spark, mid_dir, odd_dir, query, sql):
-    assert assert_same(query(spark, mid_dir), sql, mid_dir) > 0
-    assert_same(query(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_parts_and_sales_against_python(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    m = shops.ShopModels(spark, tables)
+    lines, cost = m.auto_lines.collect(), {r.sku: r.unit_cost for r in m.products.collect()}
+    issued = defaultdict(int)
+    for r in m.movements.collect():
+        if r.movement_type == "AUTO_ISSUE":
+            issued[r.reference, r.sku] -= r.qty
+    expected, sales = [], defaultdict(lambda: [0, set()])
+    for r in lines:
+        sales[r.store_id, r.business_date][0] += r.amount
+        sales[r.store_id, r.business_date][1].add(r.wo_number)
+        if r.line_type == "PART":
+            out = issued.get((r.wo_number, r.sku)) if r.sku else None
+            status = "unmapped_part" if r.sku is None else "not_issued" if out is None else "matched" if out == r.qty else "qty_mismatch"
+            unit = cost.get(r.sku)
+            risk = {"unmapped_part": r.amount, "matched": 0}.get(status, None if unit is None else abs(r.qty - (out or 0)) * unit)
+            expected.append((r.wo_number, r.line_no, status, risk))
+    got = shops.recon_auto_parts_vs_inventory(spark, tables).collect()
+    assert Counter((r.wo_number, r.line_no, r.match_status, r.amount_at_risk) for r in got) == Counter(expected)
+    daily = shops.shop_department_sales(spark, tables).collect()
+    assert {(r.store_id, r.business_date): (r.net_sales, r.transactions) for r in daily if r.department == "Auto Center"} == {
+        k: (amount, len(orders)) for k, (amount, orders) in sales.items()}
+    cafe = defaultdict(lambda: [0, 0, 0])
+    for r in m.cafe_sales.collect():
+        for i, x in enumerate((r.net_sales or 0, r.qty_sold or 0, (r.net_sales or 0) * (r.food_cost_pct or 0))):
+            cafe[r.store_id, r.business_date][i] += x
+    for r in daily:
+        if r.department == "Café" and r.net_sales is not None and r.cost is not None:
+            amount, n, food = cafe[r.store_id, r.business_date]
+            assert (r.net_sales, r.transactions or 0) == (amount, n) and abs(r.cost - food) <= Decimal("0.005")
 
 
 def test_every_item_and_shift_is_staged(spark, odd_dir):
@@ -71,3 +97,45 @@ def test_follow_up_of_open_exceptions(spark, small_dir):
     assert {r.exception_id for r in whole} == {r.exception_id for r in ledger.collect()}
     moved = {r.status for r in reports.exception_follow_up(spark, small_dir).collect()}
     assert moved == {"new", "open", "cleared"}
+
+
+def test_weekly_close_holds_all_checks_and_departments(spark, mid_dir, tmp_path):
+    close = weekly_close.weekly_close_build(spark, mid_dir, root=str(tmp_path))
+    assert {r.check_name for r in close.select("check_name").distinct().collect()} == set(CHECKS)
+    parts = {"Registers": ReconciliationModels(spark, mid_dir).ledger,
+             "Shops": shops.shops_reconciliation_build(spark, mid_dir, root=str(tmp_path)),
+             "Merchandise": shops.merchandise_control_build(spark, mid_dir, root=str(tmp_path))}
+    for area, rows in parts.items():
+        own = close.filter(close.area == area).drop("area")
+        assert rows.count() > 0 and own.exceptAll(rows).count() == rows.exceptAll(own).count() == 0
+    run = glob.glob(f"{tmp_path}/weekly-close/runs/*")[0]
+    summary, card = (spark.read.parquet(f"{run}/{name}") for name in ("check_summary", "weekly_scorecard"))
+    assert {r.check_name for r in summary.collect()} == set(CHECKS)
+    assert {r.department for r in card.collect()} == {"Retail", "Café", "Auto Center"}
+    assert summary.groupBy().sum("exceptions").first()[0] == close.filter("week_start IS NOT NULL").count()
+    assert spark.read.option("header", True).option("multiLine", True).csv(f"{run}/weekly_exceptions").count() == close.count()
+    # The registers' tests fail on this data, so that nothing is published.
+    assert warehouse.current_run(spark, "weekly-close", str(tmp_path)) is None
+
+
+def test_store_data_tests_count_planted_faults(spark, small_dir, tmp_path):
+    """The faults are made up for the test."""
+    for name in ("pos_lines", "gl_journal", "bank_transactions", "products", "cafe_shifts", "auto_work_order_lines", "back_office_feed", "store_xref"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "auto_work_order_lines":
+            table = table.union(table.orderBy("wo_number", "line_no").limit(3)).withColumn(
+                "line_type", F.when((F.col("wo_number") == table.agg(F.max("wo_number")).first()[0]), "GIFT").otherwise(F.col("line_type")))
+        if name == "gl_journal":
+            table = table.union(table.limit(2).withColumn("account", F.lit("9999")).withColumn("entity", F.lit("nobody")))
+        if name == "store_xref":
+            table = table.withColumn("gl_entity", F.lit("one for all"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    before, after = ({(r.table_name, r.test, r.tested): r.violations for r in weekly_close.store_data_checks(spark, str(d)).collect()}
+                     for d in (small_dir, tmp_path))
+    gifts = spark.read.parquet(f"{tmp_path}/auto_work_order_lines.parquet").filter("line_type = 'GIFT'").count()
+    assert len(before) == len(after) == 30
+    assert after["stg_auto_lines", "unique", "wo_number,line_no"] == 6 and before["stg_auto_lines", "unique", "wo_number,line_no"] == 0
+    assert after["stg_auto_lines", "accepted_values", "line_type"] == gifts > 0
+    assert after["stg_gl_journal", "relationship", "account"] == 2
+    stores = spark.read.parquet(f"{small_dir}/store_xref.parquet").count()
+    assert after["store_xref", "unique", "gl_entity"] == (stores if stores > 1 else 0)

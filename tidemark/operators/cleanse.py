@@ -31,17 +31,15 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str], fl
 
     The copy that stays is the first by ``order`` (ascending, NULLs last), then by its place in the files. One
     64-bit hash per row finds the keys that may repeat, with a small aggregate that combines before its shuffle.
-    Only rows with such a hash are compared by their real keys, and only the copies found are joined back, by
-    their place, which no two rows share."""
-    placed = _with_row_place(df)
-    hashed = placed.withColumn("_hash", F.xxhash64(*keys))
-    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
-    few = materialize(hashed.join(repeated, "_hash").select(*dict.fromkeys([*keys, *order]), "_file", "_row"))
+    Rows whose hash is unique go straight to the result. Only the others are compared by their real keys."""
+    hashed = _with_row_place(df).withColumn("_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash"))
+    alone = hashed.join(repeated, "_hash", "left_anti").select(*df.columns, F.lit(False).alias(flag_col))
+    few = materialize(hashed.join(repeated, "_hash", "left_semi").drop("_hash"))
     rank = F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))], "_file", "_row")
     first = few.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.min(rank).alias("_first"))
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
-    copies = materialize(few.join(first, same).filter(rank != F.col("_first")).select("_file", "_row", F.lit(True).alias(flag_col)))
-    return placed.join(copies, ["_file", "_row"], "left").select(*df.columns, F.coalesce(flag_col, F.lit(False)).alias(flag_col))
+    return alone.unionByName(few.join(first, same).select(*df.columns, (rank != F.col("_first")).alias(flag_col)))
 
 
 def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:

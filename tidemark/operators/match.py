@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import OPEN_END
 from tidemark.functions.text import col_
+from tidemark.operators.metrics import top_n_per_group
 
 
 def effective_periods(df: DataFrame, key: Sequence[str], start: str, end_col: str = "effective_to") -> DataFrame:
@@ -49,17 +50,17 @@ def tolerance_status(difference, tol=1, missing_expected=None, missing_actual=No
 
 def count_nearby(df: DataFrame, keys: Sequence[str], date_col: str, cond: Column, days: int = 7,
                  out: str = "nearby") -> DataFrame:
-    """Rows meeting ``cond`` within +-``days`` calendar days in the same key, the current row included:
-    a range frame over the day number."""
-    w = (Window.partitionBy(*keys).orderBy(F.unix_date(F.col(date_col)))
-         .rangeBetween(-days, days))
-    return df.withColumn(out, F.count_if(cond).over(w))
+    """Rows meeting ``cond`` within +-``days`` calendar days in the same key, the current row included.
 
-
-def attach_totals(base: DataFrame, totals: DataFrame, on: Sequence[str], fill: dict) -> DataFrame:
-    """Left-join aggregated facts so entities without activity survive, then zero-fill the measures."""
-    joined = base.join(totals, list(on), "left")
-    return joined.fillna(fill) if fill else joined
+    They are counted per key and day first, and each day's count is added to the days around it, so a key with very
+    many rows never meets in one task. Rows without a date have none nearby."""
+    keep = [F.col(c) for c in df.columns]
+    daily = df.filter(cond & F.col(date_col).isNotNull()).groupBy(*keys, date_col).agg(F.count(F.lit(1)).alias("_n"))
+    reach = daily.select(*keys, F.explode(F.sequence(F.date_sub(date_col, days), F.date_add(date_col, days))).alias("_day"), "_n")
+    near = reach.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_day").agg(F.sum("_n").alias("_near"))
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return df.join(near, [*same, F.col(date_col) == F.col("_day")], "left").select(
+        *keep, F.coalesce("_near", F.lit(0)).alias(out))
 
 
 def offset_candidates(diffs: DataFrame, keys: dict, rules: Sequence[tuple[str, dict]], value: str,
@@ -72,6 +73,9 @@ def offset_candidates(diffs: DataFrame, keys: dict, rules: Sequence[tuple[str, d
     compared with all others: two differences cancel within ``tol`` only if their buckets
     ``floor(d / tol)`` are within one of each other after negation. Returns one row per matched
     difference with ``rule_rank``, the label and the counterpart's key columns.
+
+    Where the counterpart must have another store (or department), the one with the smallest name is wanted. It is
+    among the two smallest of those with the same date and the very same amount, so only these take part in the join.
     """
     name_store, name_dept, name_date = keys["store"], keys["department"], keys["date"]
     tol_dec = F.lit(tol).cast("decimal(22,2)")
@@ -89,6 +93,9 @@ def offset_candidates(diffs: DataFrame, keys: dict, rules: Sequence[tuple[str, d
                            F.col("_bucket").alias("a_bucket"))
         right = base.select(*[F.col(c).alias(f"b_{c}") for c in (name_store, name_dept, name_date, value)],
                             F.col("_bucket").alias("b_bucket"))
+        for k in spec.get("differ", []):
+            same = [f"b_{c}" for c in (name_store, name_dept, name_date, value) if c != keys[k]]
+            right = top_n_per_group(right.filter(F.col(f"b_{keys[k]}").isNotNull()), same, [F.col(f"b_{keys[k]}")], 2, "_place").drop("_place")
         offsets = spec.get("date_offsets", [0])
         if offsets != [0]:
             left = left.withColumn("_off", F.explode(F.array(*[F.lit(o) for o in offsets])))
@@ -136,7 +143,7 @@ def offset_candidates(diffs: DataFrame, keys: dict, rules: Sequence[tuple[str, d
 def crosswalk(df: DataFrame, xref: DataFrame, left_key: Column, right_key: str, columns: Sequence[str],
               when: Column | None = None) -> DataFrame:
     """Left equi-join to a crosswalk on a normalised key, optionally only for rows meeting ``when``;
-    unmapped rows keep NULL in ``columns``. The crosswalk is broadcast after its size is checked."""
+    unmapped rows keep NULL in ``columns``."""
     x = xref.select(F.col(right_key).alias("_xkey"), *columns)
     cond = left_key == F.col("_xkey")
     if when is not None:
@@ -147,7 +154,7 @@ def crosswalk(df: DataFrame, xref: DataFrame, left_key: Column, right_key: str,
 def resolve_entity(df: DataFrame, xref: DataFrame, pairs: Sequence[tuple[str, str]], value: str,
                    out: str) -> DataFrame:
     """Look an entity up by several alternative identifiers; the first identifier that hits wins.
-    ``pairs`` lists ``(column in df, column in xref)`` in priority order; one checked broadcast join each."""
+    ``pairs`` lists ``(column in df, column in xref)`` in priority order."""
     hits = []
     for i, (left, right) in enumerate(pairs):
         x = xref.select(F.col(right).alias(f"_rk{i}"), F.col(value).alias(f"_rv{i}"))

@@ -61,15 +61,15 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
-def with_all_member(df: DataFrame, keys: Sequence[str], dim: str, measures: Sequence[Column],
+def with_all_member(df: DataFrame, keys: Sequence[str], dim: str, counts: dict[str, Column],
                     all_label: str = "ALL") -> DataFrame:
-    """Per-member totals plus a synthetic ``all_label`` member over every member, in one scan
-    (a grouping set of ``keys`` with and without ``dim``)."""
-    other = [k for k in keys if k != dim]
-    g = df.groupingSets([[dim] + other, other], dim, *other).agg(
-        *measures, F.grouping(dim).alias("_g"))
-    return (g.withColumn(dim, F.when(F.col("_g") == 1, F.lit(all_label)).otherwise(F.col(dim)))
-            .drop("_g"))
+    """Per-member counts plus a synthetic ``all_label`` member over every member.
+
+    ``counts`` names aggregates that add up over members. The rows are aggregated per member first, and only these
+    few rows are counted a second time for ``all_label``."""
+    members = df.groupBy(*keys).agg(*[c.alias(name) for name, c in counts.items()])
+    both = members.withColumn(dim, F.explode(F.array(F.col(dim), F.lit(all_label))))
+    return both.groupBy(dim, *[k for k in keys if k != dim]).agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def label_rank(c, labels: Sequence[str]) -> Column:

@@ -186,23 +186,39 @@ def build_student_summary(fct: DataFrame, students: DataFrame, dim_school: DataF
         .alias("is_chronically_absent"))
 
 
-def build_school_monthly(fct: DataFrame, dim_school: DataFrame) -> DataFrame:
-    known = dim_school.select("school_code")
-    agg = (fct.join(known, "school_code", "left_semi")
-           .groupBy("school_code", "month_start").agg(
-               F.count_distinct("attendance_date").alias("school_days"),
-               F.count_distinct("student_id").alias("students"),
-               F.count(F.lit(1)).alias("student_days"),
-               F.sum("is_absent").cast("bigint").alias("absences"),
-               F.sum("is_unexcused_absence").cast("bigint").alias("unexcused_absences"),
-               F.sum("is_tardy").cast("bigint").alias("tardies")))
-    dim = dim_school.select("school_code", "school_name", "school_level", "cluster",
-                                              "is_title_i")
-    return (agg.join(dim, "school_code", "inner").select(
-        "school_code", "school_name", "school_level", "cluster", "is_title_i", "month_start",
-        F.date_format("month_start", "MMM yyyy").alias("month_label"),
-        "school_days", "students", "student_days", "absences", "unexcused_absences", "tardies",
-        exact_ratio(F.col("student_days") - F.col("absences"), F.col("student_days"), 4).alias("attendance_rate")))
+def month_marks(fct: DataFrame) -> DataFrame:
+    """Each student's marks of a month: one row per school, kind of mark and student, with the days as bits.
+
+    Rows of several extracts merge with ``merge_marks``: a day that came twice sets the same bit."""
+    return fct.groupBy(*MARK_KEY).agg(F.bit_or(F.expr("shiftleft(1, day(attendance_date) - 1)")).alias("days"))
+
+
+MARK_KEY = ("school_code", "month_start", "student_id", "attendance_status", "absence_type")
+
+
+def merge_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(*MARK_KEY).agg(F.bit_or("days").alias("days"))
+
+
+def build_school_monthly(marks: DataFrame, dim_school: DataFrame) -> DataFrame:
+    """School days, students and marks per school and month.
+
+    Exact distinct counts without copying rows: a student is one row, and school days are the bits that any has set."""
+    days, status = F.bit_count("days"), F.col("attendance_status")
+    known = F.when(status.isNotNull(), 0)  # marks of unknown kind count as neither
+    students = marks.groupBy("school_code", "month_start", "student_id").agg(
+        F.bit_or("days").alias("days"), F.sum(days).alias("student_days"),
+        F.sum(F.when(status == "A", days).otherwise(known)).alias("absences"),
+        F.sum(F.when((status == "A") & (F.col("absence_type") == "Unexcused"), days).otherwise(known)).alias("unexcused_absences"),
+        F.sum(F.when(status == "T", days).otherwise(known)).alias("tardies"))
+    schools = students.groupBy("school_code", "month_start").agg(
+        F.bit_count(F.bit_or("days")).cast("bigint").alias("school_days"), F.count("student_id").alias("students"),
+        *[F.sum(c).alias(c) for c in ("student_days", "absences", "unexcused_absences", "tardies")])
+    dim = dim_school.select("school_code", "school_name", "school_level", "cluster", "is_title_i")
+    return schools.join(dim, "school_code").select(
+        *dim.columns, "month_start", F.date_format("month_start", "MMM yyyy").alias("month_label"),
+        *[c for c in schools.columns if c not in ("school_code", "month_start")],
+        exact_ratio(F.col("student_days") - F.col("absences"), F.col("student_days"), 4).alias("attendance_rate"))
 
 
 def build_data_quality(attendance: DataFrame) -> DataFrame:
@@ -261,7 +277,7 @@ class AttendanceModels:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return build_school_monthly(self.fct, self.dim_school)
+        return build_school_monthly(month_marks(self.fct), self.dim_school)
 
     @cached_property
     def data_quality(self) -> DataFrame:
@@ -465,7 +481,8 @@ def suite(m: AttendanceModels, schools=None, students=None, calendar=None, atten
 
 def attendance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every attendance data test with its violation count (0 passes)."""
-    return ck.run_suite(suite(AttendanceModels(spark, tables_dir)))
+    return ck.audit(AttendanceModels(spark, tables_dir), ("schools", "students", "calendar", "attendance", "dim_school", "fct",
+                                                          "summary", "monthly"), suite)
 
 
 def reject_rate(data_quality: DataFrame, max_pct: float = 2.0) -> DataFrame:
@@ -511,6 +528,7 @@ def attendance_slice_daily(spark: SparkSession, tables_dir: str, level: str = "%
                     one_minus_ratio(F.col("absences"), F.col("student_days")).alias("attendance_rate")))
 
 
+@warehouse.leaves_only_results
 def attendance_build(spark: SparkSession, tables_dir: str, root: str | None = None,
                      max_reject_pct: float = 2.0) -> DataFrame:
     """The whole attendance job: stage, label, build marts, test, and publish only a clean set.
@@ -530,7 +548,7 @@ def attendance_build(spark: SparkSession, tables_dir: str, root: str | None = No
     fct = warehouse.save_table(build_fct(attendance, calendar), run, "fct_attendance_daily",
                                partition_by=["month_start"])
     summary = warehouse.save_table(build_student_summary(fct, students, dim), run, "student_attendance_summary")
-    monthly = warehouse.save_table(build_school_monthly(fct, dim), run, "school_monthly_attendance")
+    monthly = warehouse.save_table(build_school_monthly(month_marks(fct), dim), run, "school_monthly_attendance")
     quality = warehouse.save_table(build_data_quality(attendance), run, "attendance_data_quality")
     results = ck.run_suite(suite(m, schools, students, calendar, attendance, fct, summary, monthly))
     results = results.unionByName(reject_rate_check(quality, "attendance_data_quality.pct_of_rows:reject_rate",

@@ -1,8 +1,9 @@
 """The monthly school attendance mart, kept current from nightly extracts.
 
-The stored state is a table of valid attendance rows and the mart, both by month. An update rewrites the months that
-its rows are dated in and takes all others over as they are. The new state counts once it is published, so a
-stopped update leaves the one before, and applying an extract again finds only rows that are known already.
+The stored state is the mart and each student's marks, both by month. Marks hold a month's days as bits, so an update
+merges its few new bits with the stored ones and never reads the month's attendance rows again. It rewrites the months
+that its rows are dated in and takes all others over as they are. The new state counts once it is published, so a
+stopped update leaves the one before, and applying an extract again only sets bits that are set already.
 """
 
 from __future__ import annotations
@@ -13,13 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.attendance import build_fct, build_school_monthly, label_attendance, stage_calendar, stage_schools, \
-    stage_students
+from tidemark.plans.attendance import build_fct, build_school_monthly, label_attendance, merge_marks, month_marks, \
+    stage_calendar, stage_schools, stage_students
 from tidemark.sources import warehouse
 from tidemark.sources.tables import read_table
 
 PROJECT = "attendance-monthly"
-_ROW = ["student_id", "attendance_date", "school_code", "attendance_status", "absence_type"]
 
 
 def _months(spark: SparkSession, root: str | None) -> dict[str, str]:
@@ -35,19 +35,21 @@ def apply_extracts(spark: SparkSession, rows: DataFrame, tables_dir: str, root:
         (stage_schools, "schools"), (stage_students, "students"), (stage_calendar, "school_calendar")))
     months = {} if anew else _months(spark, root)
     month = F.col("month_start").cast("string")
-    new = warehouse.materialize(build_fct(label_attendance(rows, calendar, students), calendar))
+    new = warehouse.materialize(month_marks(build_fct(label_attendance(rows, calendar, students), calendar)))
     touched = sorted(r["month"] for r in new.select(month.alias("month")).distinct().collect())
     if not touched and not anew:
         return
-    if stored := [f"{months[m]}/rows/month={m}" for m in touched if m in months]:
+    before = set(months.values())
+    if stored := [f"{months[m]}/marks/month={m}" for m in touched if m in months]:
         new = new.unionByName(spark.read.schema(new.schema).parquet(*stored))
     run = warehouse.new_run(spark, PROJECT, root)
-    known = warehouse.save_table(new.dropDuplicates(_ROW).withColumn("month", month), run, "rows", ["month"]) if touched else new
+    known = warehouse.save_table(merge_marks(new).withColumn("month", month), run, "marks", ["month"]) if touched else new
     warehouse.save_table(build_school_monthly(known, schools), run, "mart")
     months |= dict.fromkeys(touched, run)
     # An empty mart still names its run, under a month that no row has.
     warehouse.save_table(spark.createDataFrame(list(months.items()) or [("", run)], "month string, run_dir string"), run, "months")
     warehouse.publish(spark, PROJECT, run, root)
+    warehouse.remove_old_runs(spark, PROJECT, {run} | before | set(months.values()), root)
 
 
 def stored_mart(spark: SparkSession, root: str | None = None) -> DataFrame:

@@ -138,7 +138,7 @@ def build_top10(fct: DataFrame, n: int = 10) -> DataFrame:
     Shares and prior counts are computed on all codes before the rank cut. Counts are aggregated first,
     so the windows and the prior-month self-join only see one row per facility, month and code."""
     counts = with_all_member(fct, ["facility_id", "month_start", "icd10_code"], "facility_id",
-                             [F.count(F.lit(1)).alias("encounters")], ALL)
+                             {"encounters": F.count(F.lit(1))}, ALL)
     counts = share_of_total(counts, "encounters", ["facility_id", "month_start"], "share_of_visits", 4)
     joined = change_vs_prior_month(counts, ["facility_id", "icd10_code"], "month_start", "encounters",
                                    "prior_month_encounters", "pct_change_vs_prior", 4, 12)
@@ -152,8 +152,8 @@ def build_top10(fct: DataFrame, n: int = 10) -> DataFrame:
 def build_week_flu(fct: DataFrame) -> DataFrame:
     """Weekly flu share per facility and ALL against each facility's off-season baseline."""
     weekly = with_all_member(fct, ["facility_id", "week_start"], "facility_id",
-                             [F.count(F.lit(1)).alias("total_encounters"),
-                              F.count_if(F.coalesce("is_influenza", F.lit(False))).alias("flu_encounters")], ALL)
+                             {"total_encounters": F.count(F.lit(1)),
+                              "flu_encounters": F.count_if(F.coalesce("is_influenza", F.lit(False)))}, ALL)
     weekly = weekly.withColumn("_share", ratio(F.col("flu_encounters"), F.col("total_encounters")))
     flagged = baseline_alerts(weekly, ["facility_id"], "_share", is_quiet_month("week_start"), BASELINE_SIGMAS,
                               BASELINE_FLOOR, "_baseline", "above_baseline")
@@ -412,7 +412,8 @@ def suite(m: DiagnosisModels, facilities=None, encounters=None, fct=None, month_
 
 def diagnosis_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every diagnosis data test with its violation count (0 passes)."""
-    return ck.run_suite(suite(DiagnosisModels(spark, tables_dir)))
+    return ck.audit(DiagnosisModels(spark, tables_dir), ("facilities", "codes", "encounters", "fct", "month_dx", "top10", "week_flu",
+                                                         "ili_series"), suite)
 
 
 def diagnosis_reject_rate(spark: SparkSession, tables_dir: str, max_pct: float = 2.0) -> DataFrame:
@@ -433,6 +434,7 @@ def approx_top_codes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
                       F.col("approx_encounters").cast("bigint"))
 
 
+@warehouse.leaves_only_results
 def diagnosis_build(spark: SparkSession, tables_dir: str, root: str | None = None,
                     max_reject_pct: float = 2.0) -> DataFrame:
     """The whole diagnosis job: stage, label, build marts, test, and publish only a clean set.
@@ -464,6 +466,7 @@ def diagnosis_explorer_export(spark: SparkSession, tables_dir: str, out_dir: str
     from tidemark.sources.exports import explorer_bundle, write_bundle
 
     m = DiagnosisModels(spark, tables_dir)
+    warehouse.write_in_order(m, ("facilities", "encounters", "fct"))
     dictionaries = warehouse.materialize(build_dictionaries(m.facilities, m.codes, m.fct))
     bundle = explorer_bundle(dictionaries, m.month_dx, m.week_flu, m.ili_series, m.data_quality)
     write_bundle(bundle, out_dir or f"{work_dir(spark)}/exports/diagnosis_explorer")

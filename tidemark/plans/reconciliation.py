@@ -31,16 +31,9 @@ from tidemark.sources.warehouse import materialize
 
 TOLERANCE = 1
 
-# Ledger chart of accounts: account, account name, department (revenue accounts only), is revenue.
-GL_ACCOUNTS = [
-    ("4010", "Merchandise sales", "Retail", True),
-    ("4020", "Food service sales", "Café", True),
-    ("4030", "Auto service - parts & fees", "Auto Center", True),
-    ("4031", "Auto service - labor", "Auto Center", True),
-    ("2100", "Sales tax payable", None, False),
-    ("1210", "Card clearing", None, False),
-    ("1010", "Cash on hand", None, False),
-]
+# Ledger accounts with their department; those of a department hold its revenue.
+GL_ACCOUNTS = [("4010", "Retail"), ("4020", "Café"), ("4030", "Auto Center"), ("4031", "Auto Center"),
+               ("2100", None), ("1210", None), ("1010", None)]
 
 # Settlement processors and their contract fee rates.
 PROCESSORS = [("PEACHPAY", "0.0185"), ("TABLESIDE", "0.026"), ("ARMORED", "0")]
@@ -65,8 +58,8 @@ SEVERITY_HIGH, SEVERITY_MEDIUM = 500, 100
 
 
 def accounts_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(GL_ACCOUNTS, "account string, account_name string, department string, "
-                                              "is_revenue boolean")
+    return spark.createDataFrame(GL_ACCOUNTS, "account string, department string").withColumn(
+        "is_revenue", F.col("department").isNotNull())
 
 
 def processors_table(spark: SparkSession) -> DataFrame:
@@ -280,7 +273,7 @@ def build_card_vs_bank(pos_daily: DataFrame | None, bank: DataFrame, stores: Dat
                                                           F.lit(FEE_GAP_HIGH).cast("decimal(9,6)"))
     j = j.withColumn("_fee_like", F.coalesce(fee_like, F.lit(False)))
     # Fee creep shows as a run of similar shortfalls: count fee-like batches within +-7 days per
-    # processor and store. Partitions hold one row per batch day, so they stay small.
+    # processor and store.
     j = count_nearby(j, ["processor", "store_id"], "batch_date", F.col("_fee_like"), FEE_RUN_DAYS, "_nearby")
     absdiff = F.abs(F.col("difference"))
     status = (F.when(gross.isNull(), "unexpected_deposit").when(dep_amt.isNull(), "missing")
@@ -712,7 +705,10 @@ def exception_amounts_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invalid_exception_amounts(ReconciliationModels(spark, tables_dir).ledger)
 
 
-def suite(stores, bank, daily, sales, card, cash, summary, scorecard, ledger) -> list[ck.Check]:
+def suite(m: ReconciliationModels) -> list[ck.Check]:
+    """The reconciliation data tests."""
+    stores, bank, daily, ledger = m.stores, m.bank, m.daily, m.ledger
+    sales, card, cash, summary, scorecard = m.sales_vs_ledger, m.card_vs_bank, m.cash_vs_bank, m.check_summary, m.scorecard
     C = ck.Check
     return [
         C("store_xref.store_id:unique", stores, "unique", ["store_id"]),
@@ -748,9 +744,8 @@ def suite(stores, bank, daily, sales, card, cash, summary, scorecard, ledger) ->
 
 def reconciliation_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reconciliation data test with its violation count (0 passes)."""
-    m = ReconciliationModels(spark, tables_dir)
-    return ck.run_suite(suite(m.stores, m.bank, m.daily, m.sales_vs_ledger, m.card_vs_bank, m.cash_vs_bank,
-                              m.check_summary, m.scorecard, m.ledger))
+    # The ledger writes what it is built from, once.
+    return ck.audit(ReconciliationModels(spark, tables_dir), ("journal", "ledger", "daily", "check_summary", "scorecard"), suite)
 
 
 def _violation_count(name: str, violations: DataFrame) -> DataFrame:
@@ -758,6 +753,7 @@ def _violation_count(name: str, violations: DataFrame) -> DataFrame:
         F.lit(name).alias("check_name"), "violations")
 
 
+@warehouse.leaves_only_results
 def reconciliation_build(spark: SparkSession, tables_dir: str, root: str | None = None,
                          systems: dict[str, DataFrame] | None = None) -> DataFrame:
     """The whole store-to-bank job: stage, reconcile, build the ledger and summaries, test, publish.
@@ -767,6 +763,12 @@ def reconciliation_build(spark: SparkSession, tables_dir: str, root: str | None
     ledger of this run whether or not it was published."""
     m = ReconciliationModels(spark, tables_dir, systems)
     run = warehouse.new_run(spark, "reconciliation", root)
+    warehouse.audit_and_publish(spark, "reconciliation", run, write_reconciliation(m, run), root)
+    return m.ledger
+
+
+def write_reconciliation(m: ReconciliationModels, run: str) -> DataFrame:
+    """Write every staged table and mart of ``m`` into the folder ``run`` and return the results of all data tests."""
 
     def keep(prop: str, name: str, partition_by: list[str] | None = None) -> DataFrame | None:
         value = getattr(m, prop)
@@ -793,13 +795,10 @@ def reconciliation_build(spark: SparkSession, tables_dir: str, root: str | None
     keep("product_master", "recon_product_master")
     ledger = warehouse.save_table(m.build_ledger(), run, "exception_ledger")
     m.__dict__["ledger"] = ledger
-    summary = keep("check_summary", "check_summary")
-    scorecard = keep("scorecard", "weekly_scorecard")
-    results = ck.run_suite(suite(m.stores, m.bank, m.daily, m.sales_vs_ledger, m.card_vs_bank, m.cash_vs_bank,
-                                 summary, scorecard, ledger))
+    keep("check_summary", "check_summary")
+    keep("scorecard", "weekly_scorecard")
+    results = ck.run_suite(suite(m))
     totals = control_totals(m.pos, m.daily, cafe_sales=m.cafe_sales, auto_lines=m.auto_lines)
-    results = (results.unionByName(_violation_count("sales_control_totals", totals))
-               .unionByName(_violation_count("deposits_identified", unidentified_deposits(m.bank)))
-               .unionByName(_violation_count("exception_amounts_valid", invalid_exception_amounts(ledger))))
-    warehouse.audit_and_publish(spark, "reconciliation", run, results, root)
-    return ledger
+    return (results.unionByName(_violation_count("sales_control_totals", totals))
+            .unionByName(_violation_count("deposits_identified", unidentified_deposits(m.bank)))
+            .unionByName(_violation_count("exception_amounts_valid", invalid_exception_amounts(ledger))))

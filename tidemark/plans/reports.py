@@ -149,7 +149,7 @@ def check_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_store_scorecard(scorecard: DataFrame, ledger: DataFrame, stores: DataFrame) -> DataFrame:
     weeks = _weeks(scorecard)
     store_ids = stores.select("store_id")
-    sc = scorecard.join(F.broadcast(store_ids), "store_id", "left_semi").join(F.broadcast(weeks), "week_start")
+    sc = scorecard.join(store_ids, "store_id", "left_semi").join(weeks, "week_start")
     prior = scorecard.select(F.col("week_start").alias("prior_week"), "store_id", "department",
                              F.col("net_sales").alias("prior_sales"), F.col("cost").alias("_prior_cost"))
     dept = sc.join(prior, ["prior_week", "store_id", "department"], "left")
@@ -247,9 +247,8 @@ def build_settlement_lag(bank: DataFrame) -> DataFrame:
     """Per processor, store and week of the card batch: deposits, mean and longest days from batch to deposit, and
     how many took longer than the late threshold. Shows settlement drift before it becomes a late item."""
     cards = bank.filter(F.col("processor").isin("PEACHPAY", "TABLESIDE") & F.col("store_id").isNotNull() & F.col("batch_date").isNotNull())
-    batches = cards.groupBy("processor", "store_id", "batch_date").agg(
-        F.datediff(F.max("post_date"), "batch_date").alias("days"))
-    return batches.groupBy("processor", "store_id", monday_week("batch_date").alias("week_start")).agg(
+    waits = cards.withColumn("days", F.datediff("post_date", "batch_date"))
+    return waits.groupBy("processor", "store_id", monday_week("batch_date").alias("week_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("deposits"), F.avg("days").alias("mean_days_to_deposit"),
         F.max("days").cast("int").alias("max_days_to_deposit"),
         F.count_if(F.col("days") > LATE_AFTER_DAYS).cast("bigint").alias("deposits_after_threshold"))

@@ -173,16 +173,11 @@ def _violations(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
 
-def merchandise_control_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Check auto parts billed against stock issued and register prices against the product master.
-
-    Stages, both checks and their exceptions are written into a new run folder, which is published only when every
-    data test passes; failing ones are logged. Returns the exceptions of this run, published or not."""
-    run = warehouse.new_run(spark, "merchandise", root)
-    m = ShopModels(spark, tables_dir, run)
+def write_merchandise(m: ShopModels) -> tuple[DataFrame, DataFrame]:
+    """Write the parts and the price check of ``m``; returns their exceptions and the results of the data tests."""
     exceptions = m.keep(build_exception_ledger(
         [system_exceptions(parts_exceptions(m.parts_vs_inventory), CHECK_PARTS),
-         system_exceptions(master_exceptions(m.product_master), CHECK_MASTER)], m.stores), "exceptions")
+         system_exceptions(master_exceptions(m.product_master), CHECK_MASTER)], m.stores), "merchandise_exceptions")
     results = ck.run_suite([
         ck.Check("stg_products.sku:unique", m.products, "unique", ["sku"]),
         ck.Check("stg_part_xref.part_key:unique", m.part_xref, "unique", ["part_key"]),
@@ -190,23 +185,38 @@ def merchandise_control_build(spark: SparkSession, tables_dir: str, root: str |
                  ["wo_number", "line_no"]),
         ck.Check("stg_auto_lines.line_type:accepted_values", m.auto_lines, "accepted_values", ["line_type"],
                  values=("PART", "LABOR", "FEE"))])
-    results = results.unionByName(_violations("exceptions.amount:not_negative", exceptions.filter("amount < 0")))
+    return exceptions, results.unionByName(_violations("exceptions.amount:not_negative", exceptions.filter("amount < 0")))
+
+
+def write_shops(m: ShopModels) -> tuple[DataFrame, DataFrame]:
+    """Write the sales, card and cash reconciliations of ``m``; returns their exceptions and the results of the data tests."""
+    exceptions = m.keep(build_exception_ledger(
+        [sales_exceptions(m.sales_vs_ledger), card_exceptions(m.card_vs_bank), cash_exceptions(m.cash_vs_bank)],
+        m.stores), "shop_exceptions")
+    totals = control_totals(None, m.daily, cafe_sales=m.cafe_sales, auto_lines=m.auto_lines)
+    return exceptions, _violations("shop_department_sales:complete", totals).unionByName(
+        _violations("stg_bank_transactions:identified", unidentified_deposits(m.bank))).unionByName(
+        _violations("exceptions.amount:not_negative", exceptions.filter("amount IS NULL OR amount < 0")))
+
+
+@warehouse.leaves_only_results
+def merchandise_control_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Check auto parts billed against stock issued and register prices against the product master.
+
+    Stages, both checks and their exceptions are written into a new run folder, which is published only when every
+    data test passes; failing ones are logged. Returns the exceptions of this run, published or not."""
+    run = warehouse.new_run(spark, "merchandise", root)
+    exceptions, results = write_merchandise(ShopModels(spark, tables_dir, run))
     warehouse.audit_and_publish(spark, "merchandise", run, results, root)
     return exceptions
 
 
+@warehouse.leaves_only_results
 def shops_reconciliation_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Reconcile café and auto-center sales with the ledger, and their card and cash takings with the bank.
 
     Written, tested and published like ``merchandise_control_build``. Returns the exceptions of this run."""
     run = warehouse.new_run(spark, "shops", root)
-    m = ShopModels(spark, tables_dir, run)
-    exceptions = m.keep(build_exception_ledger(
-        [sales_exceptions(m.sales_vs_ledger), card_exceptions(m.card_vs_bank), cash_exceptions(m.cash_vs_bank)],
-        m.stores), "exceptions")
-    totals = control_totals(None, m.daily, cafe_sales=m.cafe_sales, auto_lines=m.auto_lines)
-    results = _violations("shop_department_sales:complete", totals).unionByName(
-        _violations("stg_bank_transactions:identified", unidentified_deposits(m.bank))).unionByName(
-        _violations("exceptions.amount:not_negative", exceptions.filter("amount IS NULL OR amount < 0")))
+    exceptions, results = write_shops(ShopModels(spark, tables_dir, run))
     warehouse.audit_and_publish(spark, "shops", run, results, root)
     return exceptions
