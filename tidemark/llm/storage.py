@@ -12,6 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.sources.warehouse import remove_at_exit
+
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Spark's own switch for deleting an execution's shuffle files as soon as it ends.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,10 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
 def write_through(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return the table read back from there.
 
-    The shuffle files of the write are deleted when it ends: later steps read the table, not the shuffle.
+    The shuffle files of the write are deleted when it ends: later steps read the table, not the shuffle. The table
+    itself is deleted when this process exits.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    remove_at_exit(spark, path)
     before = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -214,7 +214,9 @@ def _features(terms: list[str], ordinary: set[str]):
 
 
 def score(text: Column | str, model: ToxicityModel) -> Column:
-    """Probability, from 0 to 1, that a text is toxic; null and blank texts get that of a text without terms."""
+    """Probability, from 0 to 1, that a text is toxic; null and blank texts get that of a text without terms.
+
+    Equal texts have equal scores."""
     finds = _features(model.terms, model.ordinary)(text)
     total = F.aggregate(F.zip_with(finds, F.array(*map(F.lit, model.weights[:-1].tolist())), lambda x, w: x * w),
                         F.lit(float(model.weights[-1])), lambda a, b: a + b)
