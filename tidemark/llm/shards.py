@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.llm.storage import parts_for, shared_folder
+from tidemark.llm.storage import brief_shuffles, parts_for, shared_folder
+from tidemark.sources.warehouse import remove_at_exit
 
 _LOW_BITS = 0xFFFF  # room for a shard's number below its hash
 
@@ -48,9 +49,10 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     # was split; shuffle() is a Fisher-Yates shuffle.
     filled = scattered.repartitionById(shards * buckets, "number").groupBy("number").agg(
         F.shuffle(F.sort_array(F.collect_list(F.struct("draw", "record"))), F.lit(seed)).alias("records"))
-    (filled.select(F.floor(F.col("number") / buckets).cast("int").alias("shard"), (F.col("number") % buckets).alias("bucket"),
-                   F.posexplode("records").alias("place", "item")).select("shard", "bucket", "place", "item.record.*")
-     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
+    placed = filled.select(F.floor(F.col("number") / buckets).cast("int").alias("shard"), (F.col("number") % buckets).alias("bucket"),
+                           F.posexplode("records").alias("place", "item")).select("shard", "bucket", "place", "item.record.*")
+    with brief_shuffles(docs.sparkSession):
+        placed.write.partitionBy("shard").option("compression", "zstd").parquet(path)
 
 
 def _quoted(name: str) -> Column:
@@ -75,6 +77,7 @@ def shuffled_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
     """Shard and slot of every document in a random order of 40 shards, and its shard if there were 41."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     path = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
+    remove_at_exit(spark, path)
     write_shards(docs, path, shards)
     text = F.coalesce("text", F.lit(""))
     return read_shards(spark, path, docs.schema).select(
