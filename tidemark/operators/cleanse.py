@@ -122,36 +122,6 @@ def parse_timestamps(c, formats: Sequence[str]) -> Column:
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)).cast("timestamp_ntz") for f in formats])
 
 
-# Column kinds understood by conform_columns.
-CONFORM_KINDS = ("code", "text", "blank_null", "flag", "money", "int", "bigint", "date", "lower")
-
-
-def conform_columns(df: DataFrame, spec: dict[str, tuple[str, str]]) -> DataFrame:
-    """One ``select`` that types and standardises an extract: ``spec`` maps each output column to
-    ``(kind, source column)``. Codes are trimmed and upper-cased, texts trimmed, blanks turned into NULL,
-    flags read from true/t/1 in any case, money stripped of ``$`` and ``,``; casts are strict. Columns
-    not in ``spec`` (names, free text) are dropped."""
-    from tidemark.functions.dates import iso_date
-    from tidemark.functions.text import blank_to_null, money, truthy, upper_trim
-
-    cols = []
-    for out, (kind, src) in spec.items():
-        s = F.col(src).cast("string")
-        expr = {
-            "code": lambda: upper_trim(s),
-            "text": lambda: F.trim(s),
-            "lower": lambda: F.lower(F.trim(s)),
-            "blank_null": lambda: blank_to_null(s),
-            "flag": lambda: truthy(s),
-            "money": lambda: money(s),
-            "int": lambda: blank_to_null(s).cast("int"),
-            "bigint": lambda: blank_to_null(s).cast("bigint"),
-            "date": lambda: iso_date(blank_to_null(s)),
-        }[kind]()
-        cols.append(expr.alias(out))
-    return df.select(*cols)
-
-
 def slice_by(df: DataFrame, **patterns: str) -> DataFrame:
     """Dashboard filter: one SQL ``LIKE`` pattern per column; ``'%'`` keeps every non-NULL value, so rows
     with a NULL in a filtered column never match."""
