@@ -581,3 +581,29 @@ def build_absence_streaks(fct: DataFrame, min_days: int = 3) -> DataFrame:
 def absence_streaks(spark: SparkSession, tables_dir: str, min_days: int = 3) -> DataFrame:
     """Students' runs of at least ``min_days`` consecutive absent attendance days, for early outreach."""
     return build_absence_streaks(AttendanceModels(spark, tables_dir).fct, min_days)
+
+
+def build_tier_history(fct: DataFrame, students: DataFrame, dim_school: DataFrame) -> DataFrame:
+    """Each student's absence tier at the end of every month with attendance, over all days so far, and how it moved.
+
+    A student who had too few days before starts anew. Days are summed per student and month first, so a window
+    holds one row for each month. Students of unknown schools are left out, as in the student summary."""
+    months = fct.groupBy("student_id", "month_start").agg(F.count(F.lit(1)).alias("days"), F.coalesce(F.sum("is_absent"), F.lit(0)).alias("absent"))
+    in_order = Window.partitionBy("student_id").orderBy("month_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    roster = students.join(dim_school, "school_code", "left_semi").select("student_id", "school_code")
+    history = (months.select("student_id", "month_start", F.sum("days").over(so_far).alias("days_enrolled"), F.sum("absent").over(so_far).alias("days_absent"))
+               .withColumn("absence_tier", absence_tier("days_enrolled", "days_absent"))
+               .withColumn("previous_tier", F.lag("absence_tier").over(in_order)))
+    now, before = (label_rank(F.col(c), TIERS) for c in ("absence_tier", "previous_tier"))
+    movement = (F.when(F.coalesce("previous_tier", F.lit(INSUFFICIENT)) == INSUFFICIENT, "new")
+                .when(now > before, "worse").when(now < before, "better").otherwise("same"))
+    return history.join(roster, "student_id").select(
+        "student_id", "school_code", "month_start", "days_enrolled", "days_absent", exact_ratio("days_absent", "days_enrolled", 4).alias("absence_rate"),
+        "absence_tier", "previous_tier", movement.alias("movement"))
+
+
+def attendance_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, who is becoming chronically absent and who is recovering."""
+    m = AttendanceModels(spark, tables_dir)
+    return build_tier_history(m.fct, m.students, m.dim_school)

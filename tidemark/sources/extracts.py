@@ -10,14 +10,17 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.session import work_dir
+from tidemark.functions.text import blank_to_null
+from tidemark.session import scratch_dir, work_dir
 from tidemark.sources.tables import table_path
+from tidemark.sources.warehouse import remove_at_exit
 
 _log = logging.getLogger(__name__)
 
@@ -58,10 +61,28 @@ def read_raw_csv(spark: SparkSession, path: str | list[str], load_ts=None, line_
     return as_raw_text(df, load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
 
 
-def read_lookup(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_lookup(spark: SparkSession, path: str, schema: str, key: str | None = None) -> DataFrame:
     """A small typed lookup table from a headed CSV with a declared schema, so identifiers that look
-    numeric (accounts, merchant ids, SKUs) stay text."""
-    return spark.read.options(header="true", mode="FAILFAST", encoding="UTF-8").schema(schema).csv(path)
+    numeric (accounts, merchant ids, SKUs) stay text.
+
+    The header must name the columns of ``schema`` in that order. ``key`` is a text column that must be filled in, apart from
+    spaces around it, and not repeat: a wrong file fails here instead of changing a report."""
+    lookup = spark.read.options(header="true", mode="FAILFAST", encoding="UTF-8", enforceSchema="false").schema(schema).csv(path)
+    if key is None:
+        return lookup
+    lookup = lookup.withColumn(key, blank_to_null(key))
+    wrong = lookup.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1)).limit(10).collect()
+    if wrong:
+        raise ValueError(f"{path}: {key} is blank or repeated: {[r[key] for r in wrong]}")
+    return lookup
+
+
+def write_lookup(df: DataFrame) -> str:
+    """Write a small table as a headed CSV, as ``read_lookup`` reads it, and return its folder, which is deleted at exit."""
+    path = f"{scratch_dir(df.sparkSession)}/lookups/{uuid.uuid4().hex}"
+    remove_at_exit(df.sparkSession, path)
+    df.coalesce(1).write.options(header="true", encoding="UTF-8").csv(path)
+    return path
 
 
 def _land(frames: dict[str, DataFrame], out_dir: str) -> list[tuple[str, int, int]]:
