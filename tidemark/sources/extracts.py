@@ -7,10 +7,12 @@ the raw tables with explicit casts, so a bad value fails loudly there instead of
 
 from __future__ import annotations
 
+import csv
 import datetime as _dt
 import logging
 import re
 import uuid
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,8 +21,9 @@ from pyspark.sql.types import StringType
 
 from tidemark.functions.text import blank_to_null
 from tidemark.session import scratch_dir, work_dir
+from tidemark.sources.records import csv_records
 from tidemark.sources.tables import table_path
-from tidemark.sources.warehouse import remove_at_exit
+from tidemark.sources.warehouse import between_steps, remove_at_exit
 
 _log = logging.getLogger(__name__)
 
@@ -29,7 +32,7 @@ EXTRACTS = ("schools", "students", "school_calendar", "attendance_daily", "facil
 
 # CSV options for raw text: quoted empty stays '', unquoted empty is NULL, doubled quotes escape,
 # short or long rows fail the load.
-RAW_CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST",
+RAW_CSV_OPTIONS = {"escape": '"', "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST",
                    "encoding": "UTF-8", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
                    "ignoreTrailingWhiteSpace": "false"}
 
@@ -53,12 +56,27 @@ def as_raw_text(df: DataFrame, load_ts) -> DataFrame:
     return df.select(*cols, F.lit(load_ts).cast("timestamp").alias("_load_ts"))
 
 
+def _column_names(header: str) -> list[str]:
+    """The names in a header; blank and repeated ones get their position, from 0, to tell them apart."""
+    names = next(csv.reader([header], strict=True))
+    seen = Counter(sanitize_name(n) for n in names)
+    return [f"_c{i}" if not n else f"{n}{i}" if seen[sanitize_name(n)] > 1 else n for i, n in enumerate(names)]
+
+
 def read_raw_csv(spark: SparkSession, path: str | list[str], load_ts=None, line_end: str | None = None) -> DataFrame:
     """Read a headed UTF-8 CSV, or several parts of one, with every column as text and add ``_load_ts``.
 
-    ``line_end`` ends each row; without it, the first line break in the file says what does."""
-    df = spark.read.options(**RAW_CSV_OPTIONS, **({"lineSep": line_end} if line_end else {})).csv(path)
-    return as_raw_text(df, load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+    Several tasks read one file, also where quoted values hold line breaks. ``line_end`` ends each row; without it, a line
+    feed does, with or without a carriage return before it. Parts with different headers are an error."""
+    records = csv_records(spark, path, line_end)
+    headers = [r["record"] for r in records.filter("is_header").select("record").distinct().limit(2).collect()]
+    if len(headers) > 1:
+        raise ValueError(f"{path}: parts with different headers: {headers}")
+    names = _column_names(headers[0]) if headers else []
+    fields = ", ".join(f"_{i} string" for i in range(len(names)))
+    values = F.from_csv("record", fields, {**RAW_CSV_OPTIONS, "lineSep": line_end or "\n"})
+    rows = records.filter("NOT is_header").select(values.alias("values")).select("values.*") if names else records.select()
+    return as_raw_text(rows.toDF(*names), load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
 
 
 def read_lookup(spark: SparkSession, path: str, schema: str, key: str | None = None) -> DataFrame:
@@ -110,8 +128,11 @@ def load_raw_dir(spark: SparkSession, csv_dir: str, out_dir: str, line_end: str
     if not extracts:
         raise FileNotFoundError(f"no CSV extracts to load in {csv_dir}")
     ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    frames = {name: read_raw_csv(spark, paths, ts, line_end) for name, paths in extracts.items()}
-    return spark.createDataFrame(_land(frames, out_dir), "table_name string, row_count bigint, column_count int")
+    landed = []
+    for name, paths in extracts.items():
+        with between_steps(spark):
+            landed += _land({name: read_raw_csv(spark, paths, ts, line_end)}, out_dir)
+    return spark.createDataFrame(landed, "table_name string, row_count bigint, column_count int")
 
 
 def column_profile(raw: DataFrame, table_name: str) -> DataFrame:
