@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -77,3 +78,25 @@ def test_quality(spark, tables):
     got = {r.dq_status: r for r in diagnoses.diagnosis_data_quality(spark, tables).collect()}
     assert {k: (r.row_count, r.codes_normalized) for k, r in got.items()} == {k: (n, repaired[k]) for k, n in counts.items()}
     assert all(abs(r.pct_of_rows - Decimal(100 * r.row_count) / len(rows)) <= Decimal("0.0005") and r.description for r in got.values())
+
+
+def test_explorer_sections_hold_the_marts(spark, odd_dir, tmp_path):
+    counts = diagnoses.diagnosis_explorer_export(spark, odd_dir, str(tmp_path))
+
+    def section(name):
+        return [json.loads(line) for file in (tmp_path / name).glob("*.json") for line in file.read_text().splitlines()]
+
+    assert Counter((r["f"], r["c"], r["m"], r["a"], r["n"]) for r in section("counts")) == Counter(map(tuple, counts.collect()))
+    assert Counter((r["dimension"], r["value"], r["position"]) for r in section("dictionaries")) == Counter(
+        map(tuple, diagnoses.explorer_dictionaries(spark, odd_dir).collect()))
+    weeks = defaultdict(list)
+    for r in sorted(diagnoses.facility_week_flu(spark, odd_dir).collect(), key=lambda r: r.week_start):
+        weeks[r.facility_id].append((str(r.week_start), r.total_encounters, r.flu_encounters, float(r.flu_share), r.above_baseline))
+    assert {r["facility_id"]: [(w["week"], w["total_encounters"], w["flu_encounters"], w["flu_share"], w.get("above_baseline"))
+                               for w in r["weeks"]] for r in section("flu_series")} == weeks
+    feed = diagnoses.ili_series(spark, odd_dir).collect()
+    assert Counter((r.get("week"), r.get("ili_share")) for r in section("surveillance")) == Counter(
+        (r.week_start and str(r.week_start), None if r.ili_share is None else float(r.ili_share)) for r in feed)
+    assert section("surveillance_release") == [{"latest_release": str(max(r.release_date for r in feed if r.release_date))}]
+    assert {r["dq_status"]: r["row_count"] for r in section("quality")} == {
+        r.dq_status: r.row_count for r in diagnoses.diagnosis_data_quality(spark, odd_dir).collect()}
