@@ -80,6 +80,23 @@ def test_repeated_passages_are_cut(docs, none):
     assert _sorted((r.doc_id, r.n_removed, r["a.b"], r.row_key) for r in again.collect()) == _sorted((e[0], e[2], 6, 0) for e in expected)
 
 
+def test_few_results_are_sent_to_the_texts(spark, capsys):
+    passage = " ".join(_words(20_000))
+    docs = spark.createDataFrame([(1, passage), (2, passage + " end"), (3, "one"), (4, "one")], "doc_id long, text string")
+    leaks = spark.createDataFrame([(1, passage[:500])], "item_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        for found, ids in ((repeats.remove_repeats(docs).where("n_removed = 0"), [1, 3, 4]),
+                           (simhash.keep_one_of_each_group(docs), [1, 3]), (tiling.drop_contaminated(docs, leaks), [3, 4])):
+            found.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+            assert sorted(r.doc_id for r in found.collect()) == ids
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_whole_copies_are_confirmed_by_a_second_name(monkeypatch):
     # With this base the first name sees only the first word, so that it is the same for both texts.
     monkeypatch.setattr(repeats, "_BASES", (np.uint64(0), repeats._BASES[1]))
