@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -118,6 +119,14 @@ def test_weekly_close_holds_all_checks_and_departments(spark, mid_dir, tmp_path)
     assert warehouse.current_run(spark, "weekly-close", str(tmp_path)) is None
 
 
+def test_price_check_takes_register_lines_that_are_staged_already(spark, small_dir):
+    models = shops.ShopModels(spark, small_dir)
+    day = models.pos.agg(F.min("business_date")).first()[0]
+    models.pos = models.pos.filter(F.col("business_date") == day)
+    assert {r.first for r in models.product_master.select(F.col("week_start").alias("first")).collect()} == {
+        day - datetime.timedelta(days=day.weekday())}
+
+
 def test_store_data_tests_count_planted_faults(spark, small_dir, tmp_path):
     """The faults are made up for the test."""
     for name in ("pos_lines", "gl_journal", "bank_transactions", "products", "cafe_shifts", "auto_work_order_lines", "back_office_feed", "store_xref"):
