@@ -3,6 +3,7 @@ every row exactly once."""
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tidemark.plans import attendance, diagnoses
+from tidemark.streaming import attendance_quality
 from tidemark.streaming.attendance_quality import attendance_stream_quality
 from tidemark.streaming.bank_feed import bank_feed_stream_parse
 from tidemark.streaming.encounter_flu import encounter_flu_stream
@@ -40,6 +42,16 @@ def test_attendance_stream_restart_counts_once(spark, odd_dir):
     assert streamed == batch
 
 
+def test_attendance_stream_takes_files_in_bounded_batches(spark, small_dir, monkeypatch):
+    work, second = _split_copy(small_dir, "attendance_daily", ["students", "school_calendar"])
+    os.rename(second + ".tmp", second)
+    root = tempfile.mkdtemp(prefix="tidemark-stream-root-")
+    monkeypatch.setattr(attendance_quality, "BATCH_BYTES", 1)
+    streamed = {r.dq_status: r.row_count for r in attendance_stream_quality(spark, work, root=root).collect()}
+    assert len(glob.glob(f"{root}/streams/*/sink/batch_id=*")) == 2
+    assert streamed == {r.dq_status: r.row_count for r in attendance.attendance_data_quality(spark, small_dir).collect()}
+
+
 def test_encounter_stream_matches_batch(spark, odd_dir):
     work, second = _split_copy(odd_dir, "encounters", ["facilities", "dx_codes"])
     root = tempfile.mkdtemp(prefix="tidemark-stream-root-")
