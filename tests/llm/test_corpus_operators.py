@@ -19,7 +19,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from tidemark.llm import archive, chat, fingerprints, pieces, quality, repeats, shards, simhash, tiling, urls
+from tidemark.llm import archive, chat, fingerprints, pieces, quality, repeats, shards, simhash, storage, tiling, urls
 
 DOC_TYPE = "doc_id long, text string, n_words string, shard string, token_ids string"
 _random = random.Random(5)
@@ -97,6 +97,23 @@ def test_few_results_are_sent_to_the_texts(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_only_texts_with_a_match_are_moved(spark):
+    texts = spark.range(-500, 500).select("id", F.xxhash64("id").alias("key")).union(spark.range(1).selectExpr("null", "7L"))
+    facts = texts.where("id % 50 = 0").withColumn("fact", F.col("id") + 1)
+    joined = storage.join_matching(texts, facts, ["id", "key"], "key")
+    assert _sorted(map(tuple, joined.collect())) == _sorted(map(tuple, texts.join(facts, ["id", "key"], "left").collect()))
+    assert joined.where("fact IS NOT NULL").count() == 20
+
+
+def test_common_phrases_are_not_looked_at():
+    phrase = [f"p{i}" for i in range(15)]  # too short for a window, in surroundings that differ
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "row_key": [1, 2], "text": [
+        " ".join(w for k in range(40) for w in [*phrase, f"{d}-{k}"]) for d in "ab"]})
+    rows = [r for found in repeats._symbol_rows(50)([batch]) for r in found.to_pylist() if r["position"] >= 0]
+    names = [{r["symbol"] for r in rows if r["doc_id"] == d} for d in (1, 2)]
+    assert all(names) and not names[0] & names[1]
+
+
 def test_whole_copies_are_confirmed_by_a_second_name(monkeypatch):
     # With this base the first name sees only the first word, so that it is the same for both texts.
     monkeypatch.setattr(repeats, "_BASES", (np.uint64(0), repeats._BASES[1]))
