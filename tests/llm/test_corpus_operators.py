@@ -97,6 +97,11 @@ def test_few_results_are_sent_to_the_texts(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_texts_are_cut_once_under_a_condition(docs, capsys):
+    repeats.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words").explain()
+    assert capsys.readouterr().out.split("== Physical Plan ==")[1].count("ArrowEvalPython") == 1
+
+
 def test_only_texts_with_a_match_are_moved(spark):
     texts = spark.range(-500, 500).select("id", F.xxhash64("id").alias("key")).union(spark.range(1).selectExpr("null", "7L"))
     facts = texts.where("id % 50 = 0").withColumn("fact", F.col("id") + 1)
